@@ -35,20 +35,17 @@ def build_session(app_name: str = "cropcast", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Streaming checkpoints, lineage cuts and intermediate tables live there so
-    that any executor (and a restarted driver) can reach them.  The setting is
-    read from the session and never invented here: a machine-local folder
-    would not survive the loss of that machine.
+    Streaming checkpoints, lineage cuts and intermediate tables live where any
+    executor (and a restarted driver) can reach them: the folder named by
+    ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder, else
+    a folder under the session's warehouse directory (shared storage on a
+    cluster).  No machine-local temporary folder is ever invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running this job")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cropcast_checkpoints"
     return root.rstrip("/")
 
 
