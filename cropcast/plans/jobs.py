@@ -67,6 +67,11 @@ class RequestBatch:
         return (self.scoping.requests.where("valid")
                 .select("request_id", F.struct(*rq.REQUEST_KEY).alias(REQUEST_GROUP)))
 
+    @staticmethod
+    def key_columns(per_key: DataFrame) -> DataFrame:
+        """Add the request key's parts as plain columns next to ``_k``."""
+        return per_key.withColumns({c: F.col(f"{REQUEST_GROUP}.{c}") for c in rq.REQUEST_KEY})
+
     def fan_out(self, per_key: DataFrame) -> DataFrame:
         """Give every request the rows computed for its key."""
         return self.request_ids.join(per_key, REQUEST_GROUP).drop(REQUEST_GROUP)
