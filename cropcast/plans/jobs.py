@@ -56,6 +56,7 @@ class RequestBatch:
         history = materialize(t.history, "clean-history")
         live = materialize(t.live, "clean-live")
         self.scoping = rq.scope_requests(t.requests, history, live)
+        self._matrix: DataFrame | None = None
 
     @property
     def key_rows(self) -> DataFrame:
@@ -85,8 +86,12 @@ class RequestBatch:
         return merge.daily_mean(self.key_rows, [REQUEST_GROUP])
 
     def feature_matrix(self) -> DataFrame:
-        return features.feature_matrix(
-            self.daily().select(REQUEST_GROUP, "arrival_date", "modal_price"), [REQUEST_GROUP])
+        """Feature matrix of every request key's own daily series, written once."""
+        if self._matrix is None:
+            daily = self.daily().select(REQUEST_GROUP, "arrival_date", "modal_price")
+            self._matrix = materialize(features.feature_matrix(daily, [REQUEST_GROUP]),
+                                       "request-feature-matrix")
+        return self._matrix
 
     def baseline_forecast(self) -> DataFrame:
         """Recursive forecast with the last-seven-mean scorer, per request horizon."""
@@ -279,8 +284,13 @@ def resample_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- validation ------------------------------------------------------------------
 
 def _matrix_and_plan(t: LandedTables):
+    """The feature matrix, written once to the checkpoint folder, and its training plan.
+
+    Validation and forecasting read the matrix in several branches; reading
+    the written table keeps the window work from being repeated.
+    """
     daily = daily_series(t).select(*SERIES, "arrival_date", "modal_price")
-    matrix = features.feature_matrix(daily, SERIES)
+    matrix = materialize(features.feature_matrix(daily, SERIES), "feature-matrix")
     return matrix, training.training_plan(matrix, SERIES)
 
 
