@@ -20,7 +20,7 @@ UNICODE_SPACES = (
 )
 #: A text whose letter runs are each one upper-case letter and then lower-case
 #: letters is already title-cased and needs no re-casing.
-_ALREADY_TITLED = "^(?:[^\\p{L}]+|\\p{Lu}\\p{Ll}*(?!\\p{L}))*$"
+_ALREADY_TITLED = "^(?:[^\\p{L}]++|\\p{Lu}\\p{Ll}*+(?!\\p{L}))*+$"
 
 
 def _col(c: Column | str) -> Column:
