@@ -242,9 +242,9 @@ def scope_requests(requests: DataFrame, history: DataFrame, live: DataFrame) ->
 
     dedup_key = [*REQUEST_KEY, "arrival_date", "market", "district"]
     payload = [c for c in QUOTE_OUT if c not in ("arrival_date", "market", "district")]
-    merged = (hist_rows.unionByName(live_rows).groupBy(*dedup_key)
-              .agg(F.max_by(F.struct(*payload), winner_order()).alias("_won"))
-              .select(*dedup_key, "_won.*"))
+    merged = materialize(hist_rows.unionByName(live_rows).groupBy(*dedup_key)
+                         .agg(F.max_by(F.struct(*payload), winner_order()).alias("_won"))
+                         .select(*dedup_key, "_won.*"), "merged-request-rows")
     n_merged = merged.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("n_merged"))
 
     plan = plan.join(n_merged, REQUEST_KEY, "left").fillna(0, subset=["n_merged"])

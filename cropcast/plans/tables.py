@@ -16,7 +16,7 @@ from cropcast.sources import quotes as q
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a landed file that arrives as fewer splits than the cluster has cores.
+    """Spread a landed table that arrives as fewer files than the cluster has cores.
 
     Cleaning is regex work per row; a single large file with one row group
     would otherwise run it in one task.  Inputs already split into enough
@@ -25,7 +25,7 @@ def spread_input(df: DataFrame) -> DataFrame:
     used, so Spark reuses it and the file is read once per job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores)
 
