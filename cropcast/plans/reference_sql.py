@@ -99,8 +99,17 @@ SNIPPETS["daily_mean_prices"] = (
 _EXPRESSIONS = {"STRIP": strip, "TITLE": title, "DATE": date, "PRICE": price}
 
 
+def _fragments() -> dict[str, str]:
+    """Shared subqueries kept as ``sql/_<name>.sql`` files (not jobs themselves)."""
+    folder = resources.files("cropcast.plans") / "sql"
+    return {f.name[:-4]: f.read_text() for f in folder.iterdir()
+            if f.name.startswith("_") and f.name.endswith(".sql")}
+
+
 def expand(sql: str) -> str:
     """Substitute ``{{name}}`` subqueries and ``{{FN:column}}`` cleaning expressions."""
+    for name, body in _fragments().items():
+        sql = sql.replace("{{" + name + "}}", "(" + body.strip() + "\n)")
     for name, body in SNIPPETS.items():
         sql = sql.replace("{{" + name + "}}", f"({body})")
     return re.sub(r"\{\{(STRIP|TITLE|DATE|PRICE):([^}]+)\}\}",
@@ -111,4 +120,4 @@ def reference_sql() -> dict[str, str]:
     """Job name to SQL text, for every job with a reference query."""
     folder = resources.files("cropcast.plans") / "sql"
     return {f.name[:-4]: expand(f.read_text()) for f in folder.iterdir()
-            if f.name.endswith(".sql")}
+            if f.name.endswith(".sql") and not f.name.startswith("_")}
