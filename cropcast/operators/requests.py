@@ -185,7 +185,8 @@ def _fetch_national(hist_q: DataFrame, keys: DataFrame, hist_sel: DataFrame) ->
             .select(*REQUEST_KEY, *[hist_q[c] for c in QUOTE_OUT]))
 
 
-def scope_requests(requests: DataFrame, history: DataFrame, live: DataFrame) -> RequestScoping:
+def scope_requests(requests: DataFrame, history: DataFrame, live: DataFrame,
+                   write_merged: bool = True) -> RequestScoping:
     """Plan and rows of every request, with all fallbacks applied.
 
     History scope: the district's rows, or the state's when the district has
@@ -198,7 +199,9 @@ def scope_requests(requests: DataFrame, history: DataFrame, live: DataFrame) ->
 
     The per-key decision tables are small (one row per distinct request key
     or selected commodity) and are written to the checkpoint folder as they
-    are decided, so the fact-side joins see them as plain scans.
+    are decided, so the fact-side joins see them as plain scans.  With
+    ``write_merged`` the merged rows are written once too, for callers that
+    read ``rows``; plan-only callers skip that write.
     """
     reqs = normalize_requests(requests)
     keys = materialize(reqs.select(*REQUEST_KEY, "valid").distinct(), "request-keys")
@@ -242,9 +245,12 @@ def scope_requests(requests: DataFrame, history: DataFrame, live: DataFrame) ->
 
     dedup_key = [*REQUEST_KEY, "arrival_date", "market", "district"]
     payload = [c for c in QUOTE_OUT if c not in ("arrival_date", "market", "district")]
-    merged = materialize(hist_rows.unionByName(live_rows).groupBy(*dedup_key)
-                         .agg(F.max_by(F.struct(*payload), winner_order()).alias("_won"))
-                         .select(*dedup_key, "_won.*"), "merged-request-rows")
+    merged = (hist_rows.unionByName(live_rows).groupBy(*dedup_key)
+              .agg(F.max_by(F.struct(*payload), winner_order()).alias("_won"))
+              .select(*dedup_key, "_won.*"))
+    if write_merged:
+        # Both the counts and the returned rows read the merged rows.
+        merged = materialize(merged, "merged-request-rows")
     n_merged = merged.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("n_merged"))
 
     plan = plan.join(n_merged, REQUEST_KEY, "left").fillna(0, subset=["n_merged"])

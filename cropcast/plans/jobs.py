@@ -51,11 +51,11 @@ class RequestBatch:
     (state, district, crop) and fanned out to the request ids at the end.
     """
 
-    def __init__(self, t: LandedTables):
+    def __init__(self, t: LandedTables, with_rows: bool = True):
         self.t = t
         history = materialize(t.history, "clean-history")
         live = materialize(t.live, "clean-live")
-        self.scoping = rq.scope_requests(t.requests, history, live)
+        self.scoping = rq.scope_requests(t.requests, history, live, write_merged=with_rows)
         self._matrix: DataFrame | None = None
 
     @property
@@ -316,7 +316,7 @@ def resolve_request_crop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_scope_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rq.request_scope_plan(RequestBatch(_tables(spark, data_dir)).scoping)
+    return rq.request_scope_plan(RequestBatch(_tables(spark, data_dir), with_rows=False).scoping)
 
 
 def hybrid_prices_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
