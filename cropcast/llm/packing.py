@@ -13,6 +13,8 @@ Tokenising runs once, in Arrow batches; only the pieces' numbers are shuffled.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -21,16 +23,15 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropcast.session import materialize
 
 GROUP = 4096
-CACHED_WORDS = 400_000
-#: A single space between two other characters always starts a new token.
-BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
+CACHED_WORDS = 1_000_000
+#: New tokens always start at a single space between two other characters, and at a stop or line feed after a word.
+BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)|(?<=[^\W_])(?=[.,;:!?\n])")
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -42,6 +43,10 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def encode(texts: list[str], path: str) -> list[bytes]:
     """Each text's ids as little-endian unsigned 32-bit numbers.
 
@@ -52,11 +57,10 @@ def encode(texts: list[str], path: str) -> list[bytes]:
     if len(known) > CACHED_WORDS:
         known.clear()
     parts = [BETWEEN_WORDS.split(text) for text in texts]
-    new = list({word for words in parts for word in words if word not in known})
+    new = list(set().union(*parts).difference(known))
     for at in range(0, len(new), 10_000):
         some = new[at: at + 10_000]
-        known.update(zip(some, (np.asarray(e.ids, "<u4").tobytes()
-                                for e in tokenizer.encode_batch(some, add_special_tokens=False)), strict=True))
+        known.update(zip(some, (_packed(e.ids) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
     return [b"".join(map(known.__getitem__, words)) for words in parts]
 
 

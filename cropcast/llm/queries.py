@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcast.llm import decontaminate, html_text, packing, quality, warc
+from cropcast.llm import decontaminate, html_text, line_dedup, packing, quality, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that several sources share."""
+    return line_dedup.remove_boilerplate(_table(spark, data_dir, "documents"))
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
+    """A chain trained on the labelled documents: low quality first, then toxicity."""
+    labels = _table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("labelled_id"), (1 - F.col("quality")).alias("low_quality"), "toxic")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.fit_chain(docs.join(labels, F.col("doc_id") == F.col("labelled_id")), ["low_quality", "toxic"])
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probabilities of low quality and toxicity, and whether it counts as toxic."""
+    scored = toxicity_chain(spark, data_dir).score(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", (F.col("probabilities.toxic") >= 0.5).alias("toxic"),
+                         F.col("probabilities.toxic").alias("p_toxic"), F.col("probabilities.low_quality").alias("p_low_quality"))
