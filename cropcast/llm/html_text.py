@@ -112,7 +112,7 @@ def shared_lines(mine: list[str], other: list[str]) -> set[int]:
     rows.append(row)
     # A zero bit j marks a column where the common length rises; walk back along it.
     shared, j = set(range(head)) | set(range(len(mine) - tail, len(mine))), len(b)
-    length = lambda i, j: j - (rows[i] & ((1 << j) - 1)).bit_count()
+    length = lambda i, j: j - (rows[i] & ((1 << j) - 1)).bit_count()
     i = len(a)
     while i and j:
         if a[i - 1] == b[j - 1]:

@@ -40,7 +40,7 @@ def _repeated_words(words: Column) -> Column:
             F.lit(WINDOW), F.coalesce(F.get(starts, j + 1) - at, F.lit(WINDOW))).cast("long")))
 
     def of_repeats(ordered: Column) -> Column:
-        same = lambda one, other: F.coalesce(one["h"] == other["h"], F.lit(False))
+        same = lambda one, other: F.coalesce(one["h"] == other["h"], F.lit(False))
         repeats = F.filter(ordered, lambda x, j: same(x, F.get(ordered, j - 1)) | same(x, F.get(ordered, j + 1)))
         return let(F.sort_array(F.transform(repeats, lambda x: x["i"])), covered)
 

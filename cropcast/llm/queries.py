@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcast.llm import decontaminate, html_text, line_dedup, packing, quality, toxicity, warc
+from cropcast.llm import (class_lm, decontaminate, html_text, line_dedup, packing, personal_data, quality, similar, toxicity,
+                          warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +64,25 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity_chain(spark, data_dir).score(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return scored.select("doc_id", (F.col("probabilities.toxic") >= 0.5).alias("toxic"),
                          F.col("probabilities.toxic").alias("p_toxic"), F.col("probabilities.low_quality").alias("p_low_quality"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return similar.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document has, and where."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"),
+                        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by a class model trained on six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = class_lm.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -47,12 +47,12 @@ def find_revisits(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write ``id, url, payload, payload_digest, original`` as WARC 1.1 files under a new path."""
     run, now = str(uuid.uuid4()), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    name = lambda record: F.concat(F.lit(f"<urn:uuid:{run}:"), F.coalesce(record.cast("string"), F.lit("")), F.lit(">"))
+    name = lambda record: F.concat(F.lit(f"<urn:uuid:{run}:"), F.coalesce(record.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
                     F.octet_length("payload"), F.lit(END + END))
     revisit = F.col("original").isNotNull()
     block = F.when(revisit, F.lit("")).otherwise(F.concat(http, F.col("payload")))
-    field = lambda label, value: F.concat(F.lit(f"{label}: "), value, F.lit(END))
+    field = lambda label, value: F.concat(F.lit(f"{label}: "), value, F.lit(END))
     record = F.concat(
         F.lit(_start(run)), field("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         field("WARC-Record-ID", name(F.col("id"))), field("WARC-Date", F.lit(now)),
@@ -89,7 +89,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     cut = parts.withColumn("head", F.substring_index("value", gap, 1)).withColumn(
         "block", F.substr("value", F.length("head") + len(gap) + 1))
     payload = F.expr("substr(block, instr(block, '\\r\\n\\r\\n') + 4)")
-    record_id = lambda name: F.nullif(F.regexp_extract(_header(name), r":([^:>]*)>$", 1), F.lit(""))
+    record_id = lambda name: F.nullif(F.regexp_extract(_header(name), r":([^:>]*)>$", 1), F.lit(""))
     return cut.select(
         record_id("WARC-Record-ID").alias("id"), _header("WARC-Target-URI").alias("url"),
         _header("WARC-Type").alias("record_type"), record_id("WARC-Refers-To").alias("refers_to"),
