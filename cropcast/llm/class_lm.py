@@ -28,7 +28,11 @@ from cropcast.session import materialize
 
 #: The share of all tokens that makes a word frequent; at most its inverse, 500,000 words, can have it.
 FREQUENT = 2e-6
+#: Words seen less often than this say too little about their class, in small corpora too.
+LEAST_SEEN = 50
 CLASSES = 32
+#: How many transitions' worth of the classes' own frequencies is mixed into each class's transitions.
+PRIOR = 10
 ROUNDS = 6
 CACHED_WORDS = 1_000_000
 #: No word is empty, so the end of a text can be counted as the empty word.
@@ -110,11 +114,6 @@ def count_pairs(texts: DataFrame, frequent: dict[int, int]) -> DataFrame:
     return pairs.select(F.floor(F.col("pair") / base).cast("int").alias("a"), (F.col("pair") % base).cast("int").alias("b"), "n")
 
 
-def _transitions(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one."""
-    return _by_class(pairs, classes)[1]
-
-
 def _class_table(pairs: DataFrame, classes: np.ndarray, word: str) -> DataFrame:
     return F.broadcast(pairs.sparkSession.createDataFrame(
         pd.DataFrame({word: np.arange(len(classes), dtype="int32"), f"class_{word}": classes.astype("int32")})))
@@ -136,8 +135,8 @@ def exchange(pairs: DataFrame, classes: np.ndarray, movable: int) -> np.ndarray:
     words move at once, each against the classes of the round before.
     """
     both, counts = _by_class(pairs, classes)
-    before, after = counts.sum(1) + 1, counts.sum(0) + 1
-    gain = np.log((counts + 0.1) / before[:, None] / after[None, :])
+    # Half an independent count keeps empty classes from looking better than they are.
+    gain = np.log(counts / np.maximum(np.outer(counts.sum(1), counts.sum(0)), 1) + 0.5 / max(counts.sum(), 1))
     follows, leads = gain.T[:, :movable], gain[:, :movable]
     sides = both.select(F.explode(F.array(
         F.struct(F.col("a").alias("word"), F.col("class_a").alias("own"), F.col("class_b").alias("other"), F.lit(0).alias("side"), "n"),
@@ -172,7 +171,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     counts = materialize(count_words(learned), "word-counts")
     size, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = word_hash(END)
-    often = counts.filter((F.col("n") >= FREQUENT * size) | (F.col("word") == end)).toPandas().sort_values(
+    often = counts.filter((F.col("n") >= max(LEAST_SEEN, FREQUENT * size)) | (F.col("word") == end)).toPandas().sort_values(
         ["n", "word"], ascending=[False, True])
     if not len(often):
         often = pd.DataFrame({"word": [end], "n": [0]})
@@ -184,7 +183,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     classes[frequent[end]] = CLASSES + 1
     for _ in range(ROUNDS):
         classes = exchange(pairs, classes, CLASSES)
-    follow = _transitions(pairs, classes) + 0.1
+    follow = _by_class(pairs, classes)[1]
+    alone = follow.sum(0) + 1
+    follow = follow + PRIOR * alone / alone.sum()
     follow = np.log10(follow / follow.sum(1, keepdims=True))
     in_class = np.bincount(classes[:-1], n, minlength=CLASSES + 2)
     rare_tokens, rare_words = size - n.sum(), max(0, distinct - len(n))

@@ -77,7 +77,7 @@ def prefix(found: np.ndarray, counters: np.ndarray, usual: float) -> tuple[np.nd
     if not n:
         return found, 0, 0
     often = counters[(found & np.uint64(len(counters) - 1)).astype("int64")]
-    order = np.lexsort((found, often))
+    order = np.argsort(often, kind="stable")
     shortest = n - least_overlap(n) + 1
     matches = np.arange(1, min(LONGEST, n - shortest + 1) + 1)
     met = np.cumsum(np.maximum(often[order] - usual, 0))[shortest - 2 + matches]
@@ -95,15 +95,26 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], "int32"), "counts": pa.array([values.tolist()])})
 
 
+def to_bytes(tokens: np.ndarray) -> bytes:
+    """The low 40 bits of each hash, enough to tell the shingles of two documents apart."""
+    return tokens.astype("<u8").view("uint8").reshape(-1, 8)[:, :5].tobytes()
+
+
+def from_bytes(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), "uint8")
+    wide[:, :5] = np.frombuffer(packed, "uint8").reshape(-1, 5)
+    return wide.view("<u8").ravel()
+
+
 def link_groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Links that connect the similar documents of one pair of blocks.
 
     ``rows`` has ``rep, block, needed, prefix`` and ``tokens``, the shingles
-    from rare to common as bytes.  Within one block all documents are compared,
+    from rare to common by :func:`to_bytes`.  Within one block all documents are compared,
     of two blocks only those of different ones.
     """
     rows = rows.sort_values("rep", ignore_index=True)
-    sets = [np.frombuffer(x, "uint64") for x in rows["tokens"]]
+    sets = [from_bytes(x) for x in rows["tokens"]]
     n, needed, block = np.array([len(x) for x in sets]), rows["needed"].to_numpy(), rows["block"].to_numpy()
     two = len(set(block)) > 1
 
@@ -121,7 +132,7 @@ def link_groups(rows: pd.DataFrame) -> pd.DataFrame:
         return np.bincount(owners[at], minlength=len(sets))
 
     heads = [x[:k] for x, k in zip(sets, rows["prefix"])]
-    head, whole = index(heads), index(sets)
+    head, whole = index(heads), None
     head_at, set_at = (np.concatenate([[0], np.cumsum([len(x) for x in s])]) for s in (heads, sets))
     root = np.arange(len(sets))
     links = []
@@ -132,6 +143,7 @@ def link_groups(rows: pd.DataFrame) -> pd.DataFrame:
             maybe &= block[:i] != block[i]
         if not maybe.any():
             continue
+        whole = whole or index(sets)
         both = shared(whole[0][set_at[i]: set_at[i + 1]], *whole[1:])[:i]
         for j in np.flatnonzero(maybe & (100 * both >= PERCENT * (n[:i] + n[i] - both))):
             if root[i] != root[j]:
@@ -223,7 +235,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 rows = [prefix(shingles(x.as_py(), hashes), *known.value) for x in batch["text"]]
                 yield pa.RecordBatch.from_arrays(
                     [batch["rep"], batch["places"], pa.array([x[2] for x in rows], "int32"), pa.array([x[1] for x in rows], "int32"),
-                     pa.array([x[0].tobytes() for x in rows], pa.binary())], names=["rep", "places", "needed", "prefix", "tokens"])
+                     pa.array([to_bytes(x[0]) for x in rows], pa.binary())], names=["rep", "places", "needed", "prefix", "tokens"])
 
     kind = "places array<struct<host:long,block:int,blocks:int>>"
     sets = source.join(members, "rep").select("rep", "places", "text").mapInArrow(
