@@ -73,40 +73,18 @@ def lag_columns(keys: Sequence[str], price: str = "modal_price") -> dict[str, Co
     return {f"lag{n}": F.lag(price, n).over(w) for n in LAGS}
 
 
-def _running(keys: Sequence[str], c: Column) -> Column:
-    """Running total of ``c`` from the series' first row to the current one."""
-    return F.sum(c).over(_series_window(keys).rowsBetween(Window.unboundedPreceding, 0))
-
-
-def _trailing(keys: Sequence[str], running: str, n: int) -> Column:
-    """Sum over the current and up to ``n - 1`` earlier rows, from a running total.
-
-    A sliding frame re-aggregates its whole frame for every row; the
-    difference of two running totals costs the same for any window length.
-    """
-    return F.col(running) - F.coalesce(F.lag(running, n).over(_series_window(keys)), F.lit(0.0))
-
-
-def with_running_sums(daily: DataFrame, keys: Sequence[str],
-                      price: str = "modal_price") -> DataFrame:
-    """Row position and running totals of price and position-weighted price."""
-    position = F.row_number().over(_series_window(keys))
-    return (daily.withColumn("_position", position.cast("double"))
-            .withColumn("_cum_p", _running(keys, F.col(price)))
-            .withColumn("_cum_ip", _running(keys, F.col(price) * F.col("_position"))))
-
-
-def rolling_mean_columns(keys: Sequence[str]) -> dict[str, Column]:
+def rolling_mean_columns(keys: Sequence[str], price: str = "modal_price") -> dict[str, Column]:
     """Trailing means over the current and up to ``n - 1`` earlier rows.
 
-    Needs :func:`with_running_sums`.  The 90-row mean needs 7 rows.
+    Each mean comes from its own frame, so an extreme price only touches the
+    rows whose frame holds it.  The 90-row mean needs 7 rows.
     """
     out = {}
     for n in ROLL_MEANS:
-        rows = F.least(F.col("_position"), F.lit(float(n)))
-        mean = _trailing(keys, "_cum_p", n) / rows
+        frame = _series_window(keys).rowsBetween(1 - n, 0)
+        mean = F.avg(price).over(frame)
         if n == 90:
-            mean = F.when(rows >= ROLL90_MIN_ROWS, mean)
+            mean = F.when(F.count(F.lit(1)).over(frame) >= ROLL90_MIN_ROWS, mean)
         out[f"roll{n}_mean"] = mean
     return out
 
@@ -119,20 +97,18 @@ def rolling_std_columns(keys: Sequence[str], price: str = "modal_price") -> dict
             for n in ROLL_STDS}
 
 
-def slope_column(keys: Sequence[str]) -> Column:
+def with_position(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_position``, each row's place in its series, from 1."""
+    return daily.withColumn("_position", F.row_number().over(_series_window(keys)).cast("double"))
+
+
+def slope_column(keys: Sequence[str], price: str = "modal_price") -> Column:
     """Least-squares slope of price on row position over the last 90 rows.
 
-    With positions ``i`` and window sums ``Sy`` and ``Siy`` (from running
-    totals), the slope is ``(Siy - mean(i) * Sy) / Sxx`` where ``Sxx`` is the
-    fixed spread of 90 consecutive positions.  NULL until 90 rows exist.
-    Needs :func:`with_running_sums`.
+    NULL until 90 rows exist.  Needs :func:`with_position`.
     """
-    n = SLOPE_WINDOW
-    sxx = n * (n * n - 1) / 12.0
-    mean_pos = F.col("_position") - (n - 1) / 2.0
-    sy = _trailing(keys, "_cum_p", n)
-    siy = _trailing(keys, "_cum_ip", n)
-    return F.when(F.col("_position") >= n, (siy - mean_pos * sy) / F.lit(sxx))
+    frame = _series_window(keys).rowsBetween(1 - SLOPE_WINDOW, 0)
+    return F.when(F.col("_position") >= SLOPE_WINDOW, F.regr_slope(price, "_position").over(frame))
 
 
 def with_lags(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,8 +116,7 @@ def with_lags(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_rolling_means(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (with_running_sums(daily, keys).withColumns(rolling_mean_columns(keys))
-            .drop("_position", "_cum_p", "_cum_ip"))
+    return daily.withColumns(rolling_mean_columns(keys))
 
 
 def with_rolling_std(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -149,8 +124,7 @@ def with_rolling_std(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_slope(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (with_running_sums(daily, keys).withColumn("trend_90d", slope_column(keys))
-            .drop("_position", "_cum_p", "_cum_ip"))
+    return with_position(daily, keys).withColumn("trend_90d", slope_column(keys)).drop("_position")
 
 
 def with_monthly_mean(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -233,7 +207,7 @@ def multi_year_monthly_mean(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def all_features(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every daily row with its 23 features, computed on the full series."""
-    staged = (with_running_sums(with_calendar(daily), keys)
+    staged = (with_position(with_calendar(daily), keys)
               .withColumns({**lag_columns(keys), **rolling_mean_columns(keys),
                             **rolling_std_columns(keys), "trend_90d": slope_column(keys)}))
     staged = with_seasonal_mean(with_monthly_mean(staged, keys), keys)

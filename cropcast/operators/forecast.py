@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropcast.functions.keys import join_series
 from cropcast.functions.numeric import round_half_even
 from cropcast.operators.features import LAGS, ROLL_MEANS, ROLL_STDS, SLOPE_WINDOW, week_of_year
 
@@ -75,9 +76,12 @@ def from_end(arr: Column, n: int) -> Column:
 
 
 def clip_to_recent(pred: Column, prices: Column) -> Column:
-    """Clamp a prediction to 0.35–2.8 times the mean of the last 90 prices."""
+    """Clamp a prediction to 0.35–2.8 times the mean of the last 90 prices.
+
+    A prediction that is NULL or not a number stays without a value.
+    """
     r = arr_mean(tail(prices, CLIP_WINDOW))
-    return F.least(F.greatest(pred, r * CLIP_LOW), r * CLIP_HIGH)
+    return F.when(pred.isNotNull() & ~F.isnan(pred), F.least(F.greatest(pred, r * CLIP_LOW), r * CLIP_HIGH))
 
 
 # ---- series state ---------------------------------------------------------
@@ -113,9 +117,11 @@ def forecast_state(survivors: DataFrame, keys: Sequence[str]) -> DataFrame:
     myear = (yearly.groupBy(*keys, "_lk").agg(F.avg("_ym").alias("_v"))
              .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_lk", "_v")))
                                  .alias("myear_mean")))
-    on = list(keys)
-    return (recent.join(sizes, on).join(lookup(F.dayofyear("arrival_date"), "doy_mean"), on)
-            .join(lookup(F.month("arrival_date"), "month_mean"), on).join(myear, on))
+    state = recent
+    for part in (sizes, lookup(F.dayofyear("arrival_date"), "doy_mean"),
+                 lookup(F.month("arrival_date"), "month_mean"), myear):
+        state = join_series(state, part, keys)
+    return state
 
 
 def step_features(prices: Column, target: Column, doy_mean: Column, month_mean: Column,
@@ -186,15 +192,16 @@ def recursive_forecast(state: DataFrame, keys: Sequence[str], horizon: Column,
 
     Each step scores the day, clips the prediction to the recent band, emits
     it rounded to 2 decimals and appends the unrounded value to the price
-    list.  A NULL score repeats the last price.  Only the price list travels
+    list.  A score that is NULL or not a number repeats the last price.  Only the price list travels
     through the recursion; ``scorer(prices, target_date)`` can be any column
     function of it.
     """
     def step(acc: Column, i: Column) -> Column:
         target = F.date_add(F.col("last_date"), i)
-        raw = scorer(acc, target)
-        pred = F.coalesce(clip_to_recent(raw, acc), F.element_at(acc, -1))
-        return F.concat(acc, F.array(pred))
+        # The lambda variable lets the score be used several times but computed once.
+        pred = F.transform(F.array(scorer(acc, target).cast("double")), lambda raw: F.coalesce(
+            clip_to_recent(raw, acc), F.element_at(acc, -1)))
+        return F.concat(acc, pred)
 
     grown = F.aggregate(F.sequence(F.lit(1), horizon), F.col("prices"), step)
     start = F.size("prices") + 1

@@ -194,7 +194,6 @@ def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     freq = catalog.crop_frequency(t.history, t.live).where(F.col("state").isNotNull())
     ranked = (freq.withColumn("rank", F.row_number().over(
         Window.partitionBy("state").orderBy(F.desc("n_rows"), F.asc("commodity"))))
-        .where(F.col("rank") <= 50)
         .groupBy("state")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "commodity", "n_rows"))).alias("_c"))
         .select("state", F.transform("_c", lambda x: x["commodity"]).alias("top_crops")))

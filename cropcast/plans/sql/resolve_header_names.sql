@@ -2,7 +2,7 @@
 WITH cols AS (
   SELECT file_id, CAST(unnest(range(len(parts))) AS INTEGER) AS pos, unnest(parts) AS raw
   FROM (SELECT file_id, string_split(header_line, ',') AS parts FROM landed_headers)),
-named AS (SELECT file_id, pos, {{STRIP:raw}} AS header FROM cols),
+named AS (SELECT file_id, pos, raw, {{STRIP:raw}} AS header FROM cols),
 rules AS (
   SELECT *, CASE
       WHEN header IN ('state', 'State') THEN 'state'
@@ -28,5 +28,5 @@ claimed AS (
          row_number() OVER (PARTITION BY file_id, coalesce(exact, fuzzy)
                             ORDER BY exact IS NOT NULL DESC, pos) AS claim
   FROM rules)
-SELECT file_id, pos, header, CASE WHEN canon IS NOT NULL AND claim = 1 THEN canon END AS canonical
+SELECT file_id, pos, raw AS header, CASE WHEN canon IS NOT NULL AND claim = 1 THEN canon END AS canonical
 FROM claimed

@@ -15,21 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cropcast.sources import quotes as q
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a landed table that arrives as fewer files than the cluster has cores.
-
-    Cleaning is regex work per row; a single large file with one row group
-    would otherwise run it in one task.  Inputs already split into enough
-    partitions (the normal case for many landed files) are left untouched.
-    The round-robin exchange is an identical subtree wherever the table is
-    used, so Spark reuses it and the file is read once per job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores)
-
-
 class LandedTables:
     """The raw and cleaned tables of one data folder."""
 
@@ -45,11 +30,11 @@ class LandedTables:
 
     @cached_property
     def raw_history(self) -> DataFrame:
-        return spread_input(q.read_history_lines(self.spark, self.path("price_quotes")))
+        return q.read_history_lines(self.spark, self.path("price_quotes"))
 
     @cached_property
     def live_pages(self) -> DataFrame:
-        return spread_input(q.read_live_pages(self.spark, self.path("live_pages")))
+        return q.read_live_pages(self.spark, self.path("live_pages"))
 
     @cached_property
     def backfill_pages(self) -> DataFrame:

@@ -137,3 +137,29 @@ def test_profit_estimate_examples(spark):
     assert got[2]["profit_per_qtl"] == 800 and got[2]["is_profit"]
     assert got[3]["profit_per_qtl"] is None and got[3]["avg_predicted_price"] == 500
     assert got[4]["avg_predicted_price"] is None
+
+
+def test_one_huge_price_only_touches_its_own_frames(ramp):
+    odd = ramp.withColumn("modal_price", F.when(F.col("arrival_date") == dt.date(2020, 3, 1), 1e18).otherwise(F.col("modal_price")))
+    r = _row(features.all_features(odd, KEYS), dt.date(2020, 12, 31))
+    assert r["roll7_mean"] == pytest.approx(1724) and r["roll90_mean"] == pytest.approx(1641)
+    assert r["trend_90d"] == pytest.approx(2.0, abs=1e-9)
+
+
+def test_series_with_a_missing_key_part_count_like_others(spark):
+    keys, start = ["state", "district"], dt.date(2020, 1, 1)
+    rows = [("s", d, start + dt.timedelta(days=i), 1000.0 + i % 9) for d in ("d", None) for i in range(420)]
+    daily = spark.createDataFrame(rows, "state string, district string, arrival_date date, modal_price double")
+    matrix = features.feature_matrix(daily, keys)
+    plan = training.training_plan(matrix, keys)
+    for found in (training.time_series_folds(matrix, plan, keys), training.cv_baseline(matrix, plan, keys),
+                  forecast.forecast_state(matrix, keys).drop("doy_mean", "month_mean", "myear_mean")):
+        named, missing = ([tuple(r)[2:] for r in found.where(c).collect()] for c in ("district = 'd'", "district is null"))
+        assert named and sorted(named, key=str) == sorted(missing, key=str)
+
+
+@pytest.mark.parametrize("failed", [None, float("nan")])
+def test_failed_prediction_repeats_the_last_price(ramp, failed):
+    state = forecast.forecast_state(ramp, KEYS)
+    steps = forecast.recursive_forecast(state, KEYS, F.lit(3), lambda prices, day: F.lit(failed).cast("double")).collect()
+    assert [r.predicted_modal_price for r in steps] == [1798.0] * 3
