@@ -31,14 +31,16 @@ def dataset_health(history: DataFrame) -> DataFrame:
     ).select("n_records", (F.col("n_records") > 0).alias("loaded"), "date_from", "date_to")
 
 
-def dataset_profile(raw: DataFrame, approximate: bool = False) -> DataFrame:
+def dataset_profile(raw: DataFrame, approximate: bool = False,
+                    columns: list[str] | None = None) -> DataFrame:
     """Profile of the raw history lines before cleaning.
 
     With ``approximate`` the three distinct-name counts use HyperLogLog++
     sketches, which merge map-side and need no per-value shuffle; every other
-    figure stays exact.
+    figure stays exact.  ``columns`` are those of the file itself, where a
+    declared schema has filled in absent ones.
     """
-    file_columns = [c for c in raw.columns if c != "line_id"]
+    file_columns = [c for c in columns or raw.columns if c != "line_id"]
     missing = sorted(set(QUOTE_FIELDS) - set(file_columns))
     date = parse_date(F.col("arrival_date"))
     price = parse_price(F.col("modal_price"))

@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropcast.operators import (catalog, features, forecast, geo, merge, registry, reports,
-                                requests as rq, training)
+from cropcast.operators import (catalog, features, forecast, geo, merge, price_store, registry, reports,
+                                requests as rq, saved_models, training)
 from cropcast.plans.tables import LandedTables
-from cropcast.session import materialize
-from cropcast.sources import headers, quotes
+from cropcast.session import materialize, scratch_path
+from cropcast.sources import headers, landed_files, quotes, sinks
 
 SERIES = merge.SERIES_KEY
 REQUEST_GROUP = "_k"
+#: Days that saved models forecast.
+SAVED_MODEL_HORIZON = 30
 
 
 # ---- shared building blocks --------------------------------------------------
@@ -51,11 +53,11 @@ class RequestBatch:
     (state, district, crop) and fanned out to the request ids at the end.
     """
 
-    def __init__(self, t: LandedTables, with_rows: bool = True):
+    def __init__(self, t: LandedTables, with_rows: bool = True, requests: DataFrame | None = None):
         self.t = t
         history = materialize(t.history, "clean-history")
         live = materialize(t.live, "clean-live")
-        self.scoping = rq.scope_requests(t.requests, history, live, write_merged=with_rows)
+        self.scoping = rq.scope_requests(t.requests if requests is None else requests, history, live, write_merged=with_rows)
         self._matrix: DataFrame | None = None
 
     @property
@@ -126,6 +128,35 @@ def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.quote_rejects(t.raw_history, t.live_pages)
 
 
+def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed CSV file under its own header into history storage.
+
+    Writes the quotes by state and the rejected lines by reason, and returns the
+    stored quotes.
+    """
+    t = _tables(spark, data_dir)
+    path = scratch_path(spark, "landed-files")
+    sinks.append_landed(landed_files.clean_landed_lines(t.landed_lines, t.landed_headers), f"{path}/quotes")
+    sinks.write_rejects(landed_files.landed_rejects(t.landed_lines, t.landed_headers), f"{path}/rejects")
+    return sinks.read_by_state(spark, f"{path}/quotes")
+
+
+def price_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current quote per market and day from history, landed files, backfill runs and live pages."""
+    t = _tables(spark, data_dir)
+    path = scratch_path(spark, "price-store")
+    for source, rows in {
+        "history": t.history, "live": t.live, "backfill": quotes.assemble_backfill(t.backfill_pages, as_history=True),
+        "file": landed_files.clean_landed_lines(t.landed_lines, t.landed_headers),
+    }.items():
+        price_store.load_source(source, rows, f"{path}/loads", source)
+    sinks.write_rejects(
+        quotes.quote_rejects(t.raw_history, t.live_pages).unionByName(quotes.backfill_rejects(t.backfill_pages))
+        .unionByName(landed_files.landed_rejects(t.landed_lines, t.landed_headers)), f"{path}/rejects")
+    sinks.write_by_state(price_store.read_store(spark, f"{path}/loads"), f"{path}/current")
+    return sinks.read_by_state(spark, f"{path}/current")
+
+
 def resolve_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.resolve_header_names(_tables(spark, data_dir).landed_headers)
 
@@ -150,11 +181,13 @@ def dataset_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.dataset_profile(_tables(spark, data_dir).raw_history)
+    t = _tables(spark, data_dir)
+    return catalog.dataset_profile(t.raw_history, columns=t.table("price_quotes").columns)
 
 
 def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.dataset_profile(_tables(spark, data_dir).raw_history, approximate=True)
+    t = _tables(spark, data_dir)
+    return catalog.dataset_profile(t.raw_history, approximate=True, columns=t.table("price_quotes").columns)
 
 
 def crop_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,3 +529,29 @@ def model_registry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.model_slug_collisions(_tables(spark, data_dir).saved_models)
+
+
+def _saved_model_batch(t: LandedTables) -> RequestBatch:
+    """The saved models as requests for their own state, district and crop."""
+    return RequestBatch(t, requests=t.saved_models.select(
+        F.col("model_id").alias("request_id"), "state", "district", "crop", F.lit(SAVED_MODEL_HORIZON).alias("n_days"),
+        F.lit(None).cast("double").alias("production_cost")))
+
+
+def saved_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every saved model on the prices observed since it was trained."""
+    t = _tables(spark, data_dir)
+    batch = _saved_model_batch(t)
+    matrix = batch.fan_out(batch.feature_matrix()).withColumnRenamed("request_id", "model_id")
+    return saved_models.model_drift(t.saved_models, t.saved_model_trees, matrix)
+
+
+def saved_model_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 30 days' prices by every saved model's stored trees, without retraining."""
+    t = _tables(spark, data_dir)
+    batch = _saved_model_batch(t)
+    state = batch.fan_out(forecast.forecast_state(batch.feature_matrix(), [REQUEST_GROUP])).withColumnRenamed(
+        "request_id", "model_id")
+    return forecast.recursive_forecast(
+        state.join(saved_models.model_trees(t.saved_model_trees), "model_id"), ["model_id"], F.lit(SAVED_MODEL_HORIZON),
+        saved_models.stored_scorer)

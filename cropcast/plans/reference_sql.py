@@ -108,7 +108,8 @@ def _fragments() -> dict[str, str]:
 
 def expand(sql: str) -> str:
     """Substitute ``{{name}}`` subqueries and ``{{FN:column}}`` cleaning expressions."""
-    for name, body in _fragments().items():
+    # Backwards by name, so that a fragment may use those that sort before it.
+    for name, body in sorted(_fragments().items(), reverse=True):
         sql = sql.replace("{{" + name + "}}", "(" + body.strip() + "\n)")
     for name, body in SNIPPETS.items():
         sql = sql.replace("{{" + name + "}}", f"({body})")

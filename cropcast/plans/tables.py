@@ -69,3 +69,11 @@ class LandedTables:
     @property
     def landed_headers(self) -> DataFrame:
         return self.table("landed_headers")
+
+    @property
+    def landed_lines(self) -> DataFrame:
+        return self.table("landed_lines")
+
+    @property
+    def saved_model_trees(self) -> DataFrame:
+        return self.table("saved_model_trees")

@@ -87,7 +87,7 @@ def reject_reason(require_positive: bool = True) -> Column:
     return reason
 
 
-def _parsed(df: DataFrame, keep: list[str], recase_names: bool = True,
+def parse_quotes(df: DataFrame, keep: list[str], recase_names: bool = True,
             require_positive: bool = True) -> DataFrame:
     """Parse every field once; keep the raw date and price texts for audits."""
     parsed = df.select(*keep, *cleaned_fields(recase_names),
@@ -102,7 +102,7 @@ def clean_history(raw: DataFrame) -> DataFrame:
     Lines without a date or a positive modal price are dropped (see
     :func:`history_rejects`); repeated lines all stay.
     """
-    return (_parsed(raw, ["line_id"])
+    return (parse_quotes(raw, ["line_id"])
             .where(F.col("_reject").isNull())
             .select(F.col("line_id").alias("seq"), F.lit(0).alias("source_rank"),
                     *CLEAN_QUOTE_COLUMNS))
@@ -110,7 +110,7 @@ def clean_history(raw: DataFrame) -> DataFrame:
 
 def history_rejects(raw: DataFrame) -> DataFrame:
     """History lines dropped by cleaning, with the first failing reason."""
-    return (_parsed(raw, ["line_id"])
+    return (parse_quotes(raw, ["line_id"])
             .where(F.col("_reject").isNotNull())
             .select(F.lit("history").alias("source"), F.col("line_id"),
                     F.lit(None).cast("bigint").alias("page_id"),
@@ -133,7 +133,7 @@ def flatten_pages(pages: DataFrame, *keep: str) -> DataFrame:
 def clean_live(pages: DataFrame) -> DataFrame:
     """Usable live quotes in feed order, identified by ``(page_id, pos)``."""
     flat = flatten_pages(pages, "page_id", "fetched_at")
-    return (_parsed(flat, ["page_id", "pos", "fetched_at"])
+    return (parse_quotes(flat, ["page_id", "pos", "fetched_at"])
             .where(F.col("_reject").isNull())
             .select("page_id", F.col("pos").cast("int").alias("pos"), "fetched_at",
                     F.lit(1).alias("source_rank"), *CLEAN_QUOTE_COLUMNS))
@@ -141,7 +141,7 @@ def clean_live(pages: DataFrame) -> DataFrame:
 
 def live_rejects(pages: DataFrame) -> DataFrame:
     """Live records dropped by cleaning, with the first failing reason."""
-    return (_parsed(flatten_pages(pages, "page_id"), ["page_id", "pos"])
+    return (parse_quotes(flatten_pages(pages, "page_id"), ["page_id", "pos"])
             .where(F.col("_reject").isNotNull())
             .select(F.lit("live").alias("source"),
                     F.lit(None).cast("bigint").alias("line_id"),
@@ -170,15 +170,29 @@ def kept_backfill_pages(pages: DataFrame) -> DataFrame:
             .drop("_stop_page"))
 
 
-def assemble_backfill(pages: DataFrame) -> DataFrame:
+def _parsed_backfill(pages: DataFrame, as_history: bool) -> DataFrame:
+    flat = flatten_pages(kept_backfill_pages(pages), "run_id", "page_no", "page_id")
+    return parse_quotes(flat, ["run_id", "page_no", "page_id", "pos"], recase_names=as_history,
+                        require_positive=as_history)
+
+
+def assemble_backfill(pages: DataFrame, as_history: bool = False) -> DataFrame:
     """Backfill quotes from every run's kept pages.
 
     Names are only stripped, not re-cased; zero and negative prices are kept;
-    rows without a date or a modal price are dropped.
+    rows without a date or a modal price are dropped.  With ``as_history``
+    names and prices follow the rules of history lines instead.
     """
-    flat = flatten_pages(kept_backfill_pages(pages), "run_id", "page_no")
-    return (_parsed(flat, ["run_id", "page_no", "pos"], recase_names=False,
-                    require_positive=False)
+    return (_parsed_backfill(pages, as_history)
             .where(F.col("_reject").isNull())
             .select("run_id", "page_no", F.col("pos").cast("int").alias("pos"),
                     *CLEAN_QUOTE_COLUMNS))
+
+
+def backfill_rejects(pages: DataFrame) -> DataFrame:
+    """Backfill records that the rules of history lines drop, with the first failing reason."""
+    return (_parsed_backfill(pages, as_history=True)
+            .where(F.col("_reject").isNotNull())
+            .select(F.lit("backfill").alias("source"), F.lit(None).cast("bigint").alias("line_id"),
+                    "page_id", F.col("pos").cast("int").alias("pos"), F.col("_reject").alias("reason"),
+                    F.col("_raw_date").alias("raw_date"), F.col("_raw_price").alias("raw_price")))

@@ -102,19 +102,19 @@ def latest_quote_stream(spark: SparkSession, source: str, paths: StreamPaths,
     """Newest correction of each live quote per state, commodity, district, market, day.
 
     The aggregate keeps one state row per key and emits changed keys in
-    update mode; the watermark on the quote date lets Spark drop the state of
-    days more than 90 days behind the newest one seen.
+    update mode; the watermark lets Spark drop the state of days more than 90
+    days behind the newest fetch seen.  Event time is the quote date, but never
+    later than the fetch, so a quote dated in the future makes no other one late.
     """
     live = (q.clean_live(read_page_stream(spark, source, max_files))
-            .withColumn("_event_time", F.col("arrival_date").cast("timestamp"))
+            .withColumn("_event_time", F.least(F.col("arrival_date").cast("timestamp"), "fetched_at"))
             .withWatermark("_event_time", LATENESS))
     payload = ["variety", "grade", "modal_price", "min_price", "max_price", "fetched_at",
                "page_id", "pos"]
-    latest = (live.groupBy("state", "commodity", "district", "market", "_event_time")
+    latest = (live.groupBy(*MERGE_KEY, "_event_time")
               .agg(F.max_by(F.struct(*payload), F.struct("fetched_at", "page_id", "pos"))
                    .alias("_won"))
-              .select("state", "commodity", "district", "market",
-                      F.col("_event_time").cast("date").alias("arrival_date"), "_won.*"))
+              .select(*MERGE_KEY, "_won.*"))
     run = (latest.writeStream.outputMode("update")
            .foreachBatch(lambda df, batch_id: _write_batch(df, paths.output, batch_id))
            .option("checkpointLocation", paths.checkpoint("latest"))

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["price_quotes", "live_pages", "backfill_pages", "forecast_requests", "saved_models",
-          "geocache", "geocoder_results", "landed_headers"]
+          "geocache", "geocoder_results", "landed_headers", "landed_lines"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
