@@ -59,11 +59,6 @@ def title_case(c: Column | str) -> Column:
     return F.when(s.rlike(_ALREADY_TITLED), s).otherwise(F.array_join(recased, ""))
 
 
-def name_key(c: Column | str) -> Column:
-    """Comparison key of a name: stripped and lower-cased."""
-    return F.lower(strip_space(c))
-
-
 def is_blank(c: Column | str) -> Column:
     """True for NULL or text that is empty after stripping."""
     s = strip_space(c)

@@ -120,32 +120,41 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report row per request with rows: KPIs, direction, trend, peak month,
-    latest quote, record profit counts and the map centre."""
+    """One report row per request that has quotes.
+
+    Price KPIs, every year's statistics with the last year's direction, the
+    latest 90-day trend, the mean price of each month with the peak month, the
+    30 latest quotes, how many quotes sold at a profit, and up to 100 map points
+    with the centre of all places.  Lists hold years, months, quotes or points,
+    so their length does not grow with the number of quotes.
+    """
     t = _tables(spark, data_dir)
     batch = RequestBatch(t)
-    rows = batch.key_rows
-    key = REQUEST_GROUP
-    kpis = reports.price_kpis(rows, key)
-    direction = (reports.yearly_direction(reports.yearly_stats(rows, key), key)
-                 .groupBy(key).agg(F.max_by("direction", "year").alias("last_year_direction")))
+    rows, key = batch.key_rows, REQUEST_GROUP
+
+    def listed(per_row: DataFrame, order: str, name: str) -> DataFrame:
+        fields = [order, *[c for c in per_row.columns if c not in (key, order)]]
+        return per_row.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
+    direction = reports.yearly_direction(reports.yearly_stats(rows, key), key).groupBy(key).agg(
+        F.max_by("direction", "year").alias("last_year_direction"))
     trend = (reports.calendar_trend(rows, key).where(F.col("trend_price").isNotNull())
              .groupBy(key).agg(F.max_by("trend_price", "arrival_date").alias("latest_trend_price")))
     peak = reports.peak_month(rows, key).select(
         key, F.col("month").alias("peak_month"), F.col("label").alias("peak_label"),
         F.col("avg_price").alias("peak_avg_price"))
-    latest = reports.latest_records(rows, n=1, key=key).select(
-        key, F.col("arrival_date").alias("latest_date"),
-        F.col("modal_price").alias("latest_price"))
     places = geo.geocode_places(geo.place_candidates(rows), t.geocache)
-    centre = (geo.map_points(rows, places, key=key).groupBy(key)
-              .agg(F.max("centre_lat").alias("centre_lat"),
-                   F.max("centre_lon").alias("centre_lon"),
-                   F.max("n_points").alias("n_points")))
-    per_key = (kpis.join(direction, key, "left").join(trend, key, "left")
-               .join(peak, key, "left").join(latest, key, "left").join(centre, key, "left"))
-    per_request = batch.fan_out(per_key)
+    points = geo.map_points(rows, places, n=None, key=key)
+    centre = points.groupBy(key).agg(
+        F.max("centre_lat").alias("centre_lat"), F.max("centre_lon").alias("centre_lon"), F.max("n_points").alias("n_points"))
+    shown = points.where(F.col("point_no") <= geo.MAP_POINTS).drop("centre_lat", "centre_lon", "n_points")
+    per_key = reports.price_kpis(rows, key)
+    for part in (listed(reports.yearly_stats(rows, key), "year", "years"), direction, trend,
+                 listed(reports.monthly_seasonality(rows, key), "month", "months"), peak,
+                 listed(reports.latest_records(rows, key=key), "rank", "latest_quotes"), centre,
+                 listed(shown, "point_no", "map_points")):
+        per_key = per_key.join(part, key, "left")
     profit = (reports.record_profit(batch.rows, t.requests).groupBy("request_id")
               .agg(F.count_if("is_profit").alias("n_profitable_quotes"),
                    F.count_if(~F.col("is_profit")).alias("n_loss_quotes")))
-    return per_request.join(profit, "request_id", "left")
+    return batch.fan_out(per_key).join(profit, "request_id", "left")

@@ -54,12 +54,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the checkpoint root with the SparkContext for ``checkpoint()``."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write a table to a fresh path under the shared checkpoint folder and read it back.

@@ -83,8 +83,3 @@ def resolve_header_names_first_wins(headers: DataFrame) -> DataFrame:
     return cols.select(
         "file_id", F.col("pos").cast("int").alias("pos"), "header",
         F.when(F.col("_canon").isNotNull() & (claim == 1), F.col("_canon")).alias("canonical"))
-
-
-def canonical_select(columns: list[str], mapping: dict[int, str]) -> list[Column]:
-    """An aliased projection of a landed file's columns by their resolved names."""
-    return [F.col(f"`{columns[pos]}`").alias(name) for pos, name in sorted(mapping.items())]

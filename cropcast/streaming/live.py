@@ -21,10 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cropcast.operators import merge
+from cropcast.session import materialize
 from cropcast.sources import quotes as q
 
 #: Live records dated this far before the newest seen record may be dropped.
@@ -125,22 +127,43 @@ def latest_quote_stream(spark: SparkSession, source: str, paths: StreamPaths,
                         "page_id", "pos")
 
 
+def _month() -> Column:
+    return F.year("arrival_date") * 100 + F.month("arrival_date")
+
+
+def _stored_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """History written by an earlier run, or None if none was completed."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def hybrid_refresh_stream(spark: SparkSession, history: DataFrame, source: str,
                           paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Upsert streamed live quotes over history and keep daily means current.
 
-    History is merged once into batch ``-1`` of both change sets.  Every
-    micro-batch appends its clean live rows to a live log, then recomputes
-    the merged quotes and daily means of the days it touches from history and
-    the whole live log of those days.  Replaying a batch rewrites the same
-    files.  Returns the current daily table.
+    ``history`` is read on the first run only: it is merged into batch ``-1`` of
+    both change sets and stored by month.  Every micro-batch appends its clean
+    live rows to a live log, then recomputes the merged quotes and daily means
+    of the days it touches from that month's history and the live log of those
+    days.  Replaying a batch rewrites the same files.  Returns the current daily
+    table.
     """
     merged_dir, daily_dir, log_dir = (f"{paths.root}/merged", f"{paths.output}",
                                       f"{paths.root}/live_log")
-    empty_live = q.clean_live(spark.createDataFrame([], q.LIVE_PAGE_SCHEMA))
-    seed = merge.merged_quotes(history, empty_live)
-    _write_batch(seed, merged_dir, -1)
-    _write_batch(merge.daily_mean_prices(seed), daily_dir, -1)
+    stored = _stored_history(spark, f"{paths.root}/history")
+    if stored is None:
+        clean = materialize(history, "stream-history")
+        seed = merge.merged_quotes(clean, q.clean_live(spark.createDataFrame([], q.LIVE_PAGE_SCHEMA)))
+        _write_batch(seed, merged_dir, -1)
+        _write_batch(merge.daily_mean_prices(seed), daily_dir, -1)
+        # Written last: a run that stopped before it starts over.
+        clean.withColumn("month", _month()).hint("rebalance", F.col("month")).write.mode("append").partitionBy(
+            "month").parquet(f"{paths.root}/history")
+        stored = _stored_history(spark, f"{paths.root}/history")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, log_dir, batch_id)
@@ -148,8 +171,9 @@ def hybrid_refresh_stream(spark: SparkSession, history: DataFrame, source: str,
         live_log = spark.read.parquet(log_dir).drop("batch")
         live_days = live_log.join(touched, [live_log[c].eqNullSafe(touched[c]) for c in DAILY_KEY],
                                   "left_semi")
-        hist_days = history.join(touched, [history[c].eqNullSafe(touched[c]) for c in DAILY_KEY],
-                                 "left_semi")
+        months = [row[0] for row in touched.select(_month()).distinct().collect()]
+        past = stored.where(F.col("month").isin(months)).drop("month")
+        hist_days = past.join(touched, [past[c].eqNullSafe(touched[c]) for c in DAILY_KEY], "left_semi")
         merged = merge.merged_quotes(hist_days, live_days)
         _write_batch(merged, merged_dir, batch_id)
         _write_batch(merge.daily_mean_prices(merged), daily_dir, batch_id)

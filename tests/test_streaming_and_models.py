@@ -76,6 +76,19 @@ def test_latest_quote_stream_matches_batch_after_restart(spark, landing, scratch
     assert got.where(F.col("arrival_date") >= cutoff).count() > 0
 
 
+def test_quotes_dated_in_the_future_make_no_other_late(spark, scratch):
+    def page(number, day, quoted):
+        record = ("S", "D", "M", "C", None, None, quoted, "1", "1", "5")
+        spark.createDataFrame([(number, dt.datetime(2026, 1, day), None, None, None, 10, [record])],
+                              quotes.LIVE_PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+    folder, paths = os.path.join(scratch, "pages"), streaming.StreamPaths(os.path.join(scratch, "future"))
+    for number, day, quoted in ((1, 1, "01/01/2099"), (2, 4, "03/01/2026"), (3, 5, "04/01/2026")):
+        page(number, day, quoted)
+        got = streaming.latest_quote_stream(spark, folder, paths)
+    assert {r.page_id for r in got.collect()} == {1, 2, 3}
+
+
 def test_hybrid_refresh_matches_batch_daily_means(spark, landing, data_root, scratch):
     pages, folder, land = landing
     raw = quotes.read_history_lines(spark, os.path.join(data_root, "sf0.001", "price_quotes.parquet"))
@@ -86,7 +99,10 @@ def test_hybrid_refresh_matches_batch_daily_means(spark, landing, data_root, scr
     land(1)
     land(2)
     got = streaming.hybrid_refresh_stream(spark, history, folder, paths, max_files=1)
-    expected = merge.daily_mean_prices(merge.merged_quotes(history, quotes.clean_live(pages)))
+    merged = merge.merged_quotes(history, quotes.clean_live(pages))
+    kept = streaming.current_merged(spark, paths)
+    assert kept.exceptAll(merged.select(kept.columns)).count() == 0 and kept.count() == merged.count()
+    expected = merge.daily_mean_prices(merged)
     cols = got.columns
     assert got.count() == expected.count()
     diff = got.alias("g").join(expected.alias("e"), [
