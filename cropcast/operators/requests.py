@@ -30,6 +30,8 @@ MIN_RECORDS = 30
 #: Rows the live feed returns at most for a district, state or national call.
 LIVE_LIMITS = {"district": 5000, "state": 5000, "national": 3000}
 DEFAULT_HORIZON = 30
+#: Characters of a crop text that candidate names are looked up by.
+PIECE = 3
 
 REQUEST_KEY = ["_rs", "_rd", "_rc"]
 QUOTE_OUT = ["state", "district", "market", "commodity", "variety", "grade", "arrival_date",
@@ -58,21 +60,17 @@ def _with_place_keys(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({"_s": F.lower("state"), "_d": F.lower("district")})
 
 
-def name_substrings(names: DataFrame) -> DataFrame:
-    """Every substring of every lower-cased name, the empty one included.
+def name_pieces(names: DataFrame) -> DataFrame:
+    """Every piece of up to ``PIECE`` characters of every lower-cased name, the empty one included.
 
-    The dictionary of commodity names is small and bounded by name lengths,
-    so exploding it turns "name contains text" into an equi-join.
+    A name that contains a text also has the text's first characters as a piece,
+    so "name contains text" becomes an equi-join followed by an exact check.
     """
     lname = F.lower("commodity")
-    n = F.length(lname)
-    subs = F.flatten(F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.transform(F.sequence(i, n),
-                              lambda j: F.substr(lname, i, j - i + F.lit(1)))))
-    every = F.when(n == 0, F.array(F.lit(""))).otherwise(
-        F.array_distinct(F.concat(F.array(F.lit("")), subs)))
-    return names.select("commodity", F.explode(every).alias("_sub"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(lname), F.lit(1)))
+    pieces = F.flatten(F.transform(starts, lambda i: F.array(
+        *[F.substr(lname, i, F.lit(n)) for n in range(PIECE + 1)])))
+    return names.select("commodity", F.explode(F.array_distinct(pieces)).alias("_piece"))
 
 
 def resolve_crops(crop_keys: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -88,7 +86,8 @@ def resolve_crops(crop_keys: DataFrame, quotes: DataFrame) -> DataFrame:
     exact = (keys.where(F.col("_rc") != "")
              .join(names.withColumn("_rc", F.lower("commodity")), "_rc")
              .select("_rc", F.lit("exact").alias("mode"), "commodity"))
-    contains = (keys.join(name_substrings(names).withColumnRenamed("_sub", "_rc"), "_rc")
+    contains = (keys.withColumn("_piece", F.left("_rc", F.lit(PIECE))).join(name_pieces(names), "_piece")
+                .where(F.contains(F.lower("commodity"), F.col("_rc")))
                 .join(exact.select("_rc").distinct(), "_rc", "left_anti")
                 .select("_rc",
                         F.when(F.col("_rc") == "", F.lit("all")).otherwise(F.lit("contains"))
