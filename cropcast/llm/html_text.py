@@ -4,8 +4,8 @@ Pages of one host share their frame.  Pages are sorted by host and path, each is
 paired with its nearest neighbour there, the two pages' text lines are aligned
 by their longest common subsequence, and lines that both have are deleted as
 frame.  Markup that names its purpose is believed first: menus, forms, adverts
-and the like never count as text, and where a page marks its article, that is
-the text, since articles may rightly share lines.
+and the like never count as text.  Where a page marks its article, the lines
+outside it go as well, and an article is never deleted as a whole.
 
 The pages are range-partitioned by host and path, so a host with any share of
 all pages spreads over as many tasks as it needs.
@@ -125,13 +125,18 @@ def shared_lines(mine: list[str], other: list[str]) -> set[int]:
     return shared
 
 
+def body(lines: list[tuple[str, bool]]) -> list[int]:
+    """Positions of the lines in the marked article, or of all lines where none is marked."""
+    return [i for i, (_, inside) in enumerate(lines) if inside] or list(range(len(lines)))
+
+
 def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """The marked article, or the lines that the neighbouring page does not share."""
-    if any(inside for _, inside in lines):
-        return "\n".join(line for line, inside in lines if inside)
-    own = [line for line, _ in lines]
-    shared = shared_lines(own, [line for line, _ in neighbour]) if neighbour else set()
-    return "\n".join(line for i, line in enumerate(own) if i not in shared)
+    """The lines that the neighbouring page does not share, of a marked article only those inside it."""
+    shared = shared_lines([line for line, _ in lines], [line for line, _ in neighbour]) if neighbour else set()
+    own = [i for i in body(lines) if i not in shared]
+    if not own and any(inside for _, inside in lines):
+        own = body(lines)
+    return "\n".join(lines[i][0] for i in own)
 
 
 def _common(a: str, b: str) -> int:

@@ -179,6 +179,16 @@ def test_page_text(spark):
     assert "first" in found[1] and "second" in found[2]
 
 
+def test_frame_inside_marked_articles_is_deleted(spark):
+    page = "<main><p>{}</p><div>Prices are delayed</div><p>{}</p></main><div>Outside {}</div>"
+    rows = spark.createDataFrame(
+        [(i, f"http://a.example/{i}", page.format(prose(i, 20), prose(10 + i, 20), i)) for i in range(3)]
+        + [(i, f"http://b.example/{i}", f"<article>Closed</article><p>{prose(i, 9)}</p>") for i in (3, 4)],
+        "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(rows.coalesce(1)).collect()}
+    assert found == {**{i: f"{prose(i, 20)}\n{prose(10 + i, 20)}" for i in range(3)}, 3: "Closed", 4: "Closed"}
+
+
 def test_toxicity_chain_learns_held_out_rows(spark):
     docs = [(i, prose(100 + i, 30) + (" vile rotten" if i % 3 == 0 else "")) for i in range(150)] + [(900, None)]
     rows = frame(spark, docs).withColumn("toxic", (F.col("doc_id") % 3 == 0).cast("int")).withColumn("rude", F.col("toxic"))
