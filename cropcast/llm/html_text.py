@@ -1,9 +1,9 @@
 """The main text of web pages.
 
 Pages of one host share their frame.  Pages are sorted by host and path, each is
-paired with its nearest neighbour there, the two pages' text lines are aligned
-by their longest common subsequence, and lines that both have are deleted as
-frame.  Markup that names its purpose is believed first: menus, forms, adverts
+paired with its nearest neighbour there that is no copy of it, the two pages'
+text lines are aligned by their longest common subsequence, and lines that both
+have are deleted as frame.  Markup that names its purpose is believed first: menus, forms, adverts
 and the like never count as text.  Where a page marks its article, the lines
 outside it go as well, and an article is never deleted as a whole.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,6 +34,11 @@ FRAME = set("ad ads adv advert adverts advertisement advertising banner breadcru
             "sponsored subscribe toolbar widget alert contentinfo complementary".split())
 
 
+#: Pages that share this much of their text, in percent, are copies and tell nothing about each other's frame.
+COPY = 80
+ROWS = 1000
+
+
 class _Lines(HTMLParser):
     """Collects ``(text, in_article)`` for every block of a page outside its named frame."""
 
@@ -139,27 +145,49 @@ def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] |
     return "\n".join(lines[i][0] for i in own)
 
 
+def copies(mine: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> bool:
+    """Whether two pages have the same text, or nearly."""
+    if mine == other:
+        return True
+    shared, own = shared_lines([line for line, _ in mine], [line for line, _ in other]), body(mine)
+    most = max(sum(len(lines[i][0]) for i in body(lines)) for lines in (mine, other))
+    return 100 * sum(len(mine[i][0]) for i in own if i in shared) >= COPY * most
+
+
 def _common(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def _texts(pages: Iterator[tuple]) -> Iterator[tuple]:
+    """``key, url, text`` of pages that arrive by host and path as ``key, url, host, path, lines``.
+
+    Adjacent copies wait together for the first page after them, and all of them
+    are compared with that page or the last one before them.  Lines that
+    waiting pages share are held once.
+    """
+    def ended(before, run, after):
+        for key, url, host, path, lines in run:
+            near = [x for x in (before, after) if x and x[2] == host]
+            best = max(near, key=lambda x: _common(x[3], path), default=None)
+            yield key, url, main_text(lines, best and best[4])
+
+    before, run, held = None, [], {}
+    for key, url, host, path, lines in pages:
+        if not lines:
+            yield key, url, ""
+            continue
+        if run and not (run[-1][2] == host and copies(lines, run[-1][4])):
+            yield from ended(before, run, (key, url, host, path, lines))
+            before, run, held = run[-1], [], {}
+        run.append((key, url, host, path, [held.setdefault(line, line) for line in lines]))
+    yield from ended(before, run, None)
+
+
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages arrive by host and path; each waits for its follower to find the nearer neighbour."""
-    def result(before, page, after):
-        near = [x for x in (before, after) if x and x[2] == page[2] and x[4] != page[4]]
-        best = max(near, key=lambda x: _common(x[3], page[3]), default=None)
-        return page[0], page[1], main_text(page[4], best and best[4])
-
-    before = page = None
-    for batch in batches:
-        rows = []
-        for row in zip(batch["key"], batch["url"], batch["host"], batch["path"], map(text_lines, batch["html"])):
-            if page:
-                rows.append(result(before, page, row))
-            before, page = page, row
+    found = _texts(row for batch in batches for row in zip(
+        batch["key"], batch["url"], batch["host"], batch["path"], map(text_lines, batch["html"])))
+    while rows := list(islice(found, ROWS)):
         yield pd.DataFrame(rows, columns=["key", "url", "text"])
-    if page:
-        yield pd.DataFrame([result(before, page, None)], columns=["key", "url", "text"])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -167,9 +195,9 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
 
     Blocks are joined by line feeds, white space within them is one space.
     Null and empty pages, and pages of nothing but frame, give an empty text.
-    Null urls form a host of their own.  A neighbour with the very same lines
-    is a copy and tells nothing about the frame, so it is passed over; a page
-    without a neighbour keeps all its lines.  Where the sorted pages are cut
+    Null urls form a host of their own.  Exact and near copies tell nothing
+    about the frame, so they are passed over, as are pages without text; a page
+    without any other neighbour keeps all its lines.  Where the sorted pages are cut
     into partitions, a page only sees the neighbour on its side.  Other columns
     are ignored.
     """

@@ -189,6 +189,16 @@ def test_frame_inside_marked_articles_is_deleted(spark):
     assert found == {**{i: f"{prose(i, 20)}\n{prose(10 + i, 20)}" for i in range(3)}, 3: "Closed", 4: "Closed"}
 
 
+def test_copies_of_a_page_lose_their_frame_and_keep_their_text(spark):
+    page = "<div>Top of all pages</div><p>{}</p><p>{}</p><div>End of all pages</div>"
+    long = prose(1, 80)
+    texts = [(long, "same")] * 4 + [(long, f"edit {i}") for i in range(3)] + [(prose(2, 80), "other")]
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(*t)) for i, t in enumerate(texts)] + [(9, "http://a.example/65", "")],
+                                 "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(rows.coalesce(1)).collect()}
+    assert found == {**{i: "\n".join(t) for i, t in enumerate(texts)}, 9: ""}
+
+
 def test_toxicity_chain_learns_held_out_rows(spark):
     docs = [(i, prose(100 + i, 30) + (" vile rotten" if i % 3 == 0 else "")) for i in range(150)] + [(900, None)]
     rows = frame(spark, docs).withColumn("toxic", (F.col("doc_id") % 3 == 0).cast("int")).withColumn("rude", F.col("toxic"))
