@@ -30,7 +30,9 @@ PATTERNS = {
 #: A character without which a text cannot hold the kind.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 #: Any other token that might identify somebody.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@](?:\S*[\p{L}\p{N}])?"
+TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@](?:\S*[\p{L}\p{N}])?"
+#: Such a token with the groups of digits that follow it, as in written phone and account numbers.
+CANDIDATE = TOKEN + r"(?:[()-]*+\x20[()-]*+[0-9]++(?:[()-]++[0-9]++)*+(?!\S*[\p{L}\p{N}]))*+"
 CONTEXT = 60
 ROUNDS = 3
 
@@ -64,16 +66,30 @@ def _valid(kind: str, span: Column) -> Column:
 def find_spans(text: Column, pattern: str, kind: str | None) -> Column:
     """``struct(start, end, kind, value, before)`` of every match, in code points, end exclusive."""
     def located(values: Column, gaps: Column) -> Column:
-        ends = F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), F.array(F.lit(0)), lambda a, i: F.array_append(
-            a, F.element_at(a, -1) + F.length(F.get(gaps, i)) + F.length(F.get(values, i))))
-        return let(ends, lambda at: F.transform(values, lambda v, i: F.struct(
-            (F.get(at, i) + F.length(F.get(gaps, i))).alias("start"), F.get(at, i + 1).alias("end"),
-            F.lit(kind).cast("string").alias("kind"), v.alias("value"), F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"))))
+        def add(found: Column, i: Column) -> Column:
+            return let(F.element_at(found, -1), lambda last: let(last["end"] + F.length(F.get(gaps, i)), lambda start: F.array_append(
+                found, F.struct(start.alias("start"), (start + F.length(F.get(values, i))).alias("end"), F.lit(kind).cast("string").alias("kind"),
+                                F.get(values, i).alias("value"),
+                                F.right(F.concat(last["before"], last["value"], F.get(gaps, i)), F.lit(CONTEXT)).alias("before")))))
+
+        none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(None).cast("string").alias("kind"), F.lit("").alias("value"),
+                        F.lit("").alias("before"))
+        return F.slice(F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), F.array(none), add), F.lit(2), F.size(values))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: F.when(
         F.size(values) > 0, let(F.split(text, pattern), lambda gaps: located(values, gaps))))
 
 
+def other_spans(text: Column, base: Column) -> Column:
+    """The candidates outside the spans in ``base``; one that runs into such a span is taken token by token."""
+    apart = lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+    tokens = lambda x: F.transform(find_spans(x["value"], TOKEN, None), lambda y: F.struct(
+        (x["start"] + y["start"]).alias("start"), (x["start"] + y["end"]).alias("end"), y["kind"].alias("kind"), y["value"].alias("value"),
+        F.right(F.concat(x["before"], y["before"]), F.lit(CONTEXT)).alias("before")))
+    found = F.coalesce(find_spans(text, CANDIDATE, None), F.filter(base, lambda _: F.lit(False)))
+    return F.filter(F.flatten(F.transform(found, lambda x: F.when(apart(x), F.array(x)).otherwise(tokens(x)))), apart)
+
+
 def known_spans(text: Column) -> Column:
     """The valid spans of all four kinds, by start and then by kind in the order above."""
     found = []
@@ -133,9 +149,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), let(body, lambda t: let(
-        known_spans(t), lambda base: F.struct(base.alias("base"), F.filter(
-            F.coalesce(find_spans(t, CANDIDATE, None), F.filter(base, lambda _: F.lit(False))),
-            lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))).alias("other")))).alias("found"))
+        known_spans(t), lambda base: F.struct(base.alias("base"), other_spans(t, base).alias("other")))).alias("found"))
     rows = materialize(rows.select("row", "key", "found.*"), "personal-data")
     mentions = rows.select("row", F.explode(F.concat("base", "other")).alias("x")).select(
         "row", _lead(F.col("x.before")).alias("lead"), F.lower("x.value").alias("value"), "x.kind", "x")

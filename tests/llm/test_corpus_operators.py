@@ -87,6 +87,20 @@ def test_personal_data_by_form_and_by_context(spark):
     assert all(r.spans == r.base for i, r in rows.items() if i != 30)
 
 
+def test_personal_data_in_several_groups_of_digits(spark):
+    # Made-up numbers in the place where the seeds stand.
+    numbers = ["(423) 555-7379", "0423 555 7379", "0423-555 (73) 79"]
+    texts = [*[(i, f"please call me +1 555 010 99{i} today") for i in range(10, 22)],
+             *[(30 + i, f"please call me {x}, at 10:30") for i, x in enumerate(numbers)],
+             (40, "room 7 please call me 0423 555 7379 or 12:30"), (41, "7 " * 20000), (42, "please call me (77) 4111 1111 1111 1111")]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    found = {i: [(s.kind, s.value) for s in r.spans] for i, r in rows.items()}
+    assert [found[30 + i] for i in range(3)] == [[("phone", x)] for x in numbers]
+    assert found[40] == [("phone", "0423 555 7379")] and found[41] == []
+    assert found[42] == [("phone", "(77"), ("card", "4111 1111 1111 1111")]
+    assert all(t[s.start:s.end] == s.value for i, t in texts for s in rows[i].spans)
+
+
 def test_class_model_counts_exactly_and_beats_single_words(spark):
     pick = random.Random(3)
     sides = [[f"{p}{i}" for i in range(12)] for p in "ab"]
