@@ -3,8 +3,9 @@ r"""Personal data in texts: fixed patterns, and what their contexts reveal.
 Well-formed addresses, IPs, card and phone numbers are found by their form.
 They then serve as seeds: the words before them are lexical patterns, and a
 pattern that mostly introduces known personal data lends its confidence to
-whatever else stands in the same place.  Patterns and instances score each other
-over a few rounds, and the patterns that end up trusted mark further spans.
+whatever else stands in the same place.  What is found so with a high score
+supports further patterns.  Patterns and instances score each other until nothing
+changes, and the patterns that end up trusted mark further spans.
 
 Everything runs as SQL expressions.  Texts are read once; only tokens with a
 digit or an at sign enter the graph.
@@ -34,7 +35,10 @@ TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@](?:\S*[\p{L}\p{N}])?"
 #: Such a token with the groups of digits that follow it, as in written phone and account numbers.
 CANDIDATE = TOKEN + r"(?:[()-]*+\x20[()-]*+[0-9]++(?:[()-]++[0-9]++)*+(?!\S*[\p{L}\p{N}]))*+"
 CONTEXT = 60
-ROUNDS = 3
+#: From this score on an instance counts like a seed; three of them just carry a pattern over a confidence of 0.6.
+SURE = 0.8
+#: Rounds go on while confidences grow in sum by more than this share.
+GROWTH = 0.001
 
 
 def _digits(value: Column) -> Column:
@@ -117,22 +121,26 @@ def trusted_leads(mentions: DataFrame, min_seeds: int, min_confidence: float) ->
     ``mentions`` has ``lead, value, kind``, the kind null for candidates.  A
     pattern's confidence is the summed score of its distinct instances over
     their number plus one; an instance's score is one for seeds, else the chance
-    that at least one of its patterns is right.
+    that at least one of its patterns is right.  A pattern needs ``min_seeds``
+    instances that are seeds or as good as sure.
     """
     edges = materialize(mentions.dropna(subset=["lead"]).groupBy("lead", "value").agg(F.max("kind").alias("seed")), "leads")
     sizes = edges.groupBy("lead").agg(F.count("*").alias("n"))
     seeds = edges.filter("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    scores, leads = seeds, None
-    for _ in range(ROUNDS):
+    scores, most, best = seeds, 0, 0.0
+    while True:
         votes = edges.join(scores, "value").groupBy("lead", "kind").agg(
-            F.sum("score").alias("sum"), F.count_if(F.col("seed") == F.col("kind")).alias("seeds"))
+            F.sum("score").alias("sum"), F.count_if(F.col("score") >= SURE).alias("sure"))
         leads = materialize(votes.join(sizes, "lead").withColumn("confidence", F.col("sum") / (F.col("n") + 1)).filter(
-            (F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence)).groupBy("lead").agg(
+            (F.col("sure") >= min_seeds) & (F.col("confidence") >= min_confidence)).groupBy("lead").agg(
             F.max_by("kind", F.struct("confidence", "kind")).alias("kind"), F.max("confidence").alias("confidence")), "trusted-leads")
+        count, total = leads.agg(F.count("*"), F.coalesce(F.sum("confidence"), F.lit(0.0))).first()
+        if count <= most and total <= best * (1 + GROWTH):
+            return leads
+        most, best = max(most, count), max(best, total)
         found = edges.filter("seed is null").join(leads, "lead").join(seeds.select("value"), "value", "left_anti").groupBy(
             "value", "kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("score"))
         scores = seeds.unionByName(found)
-    return leads
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min_seeds: int = 3,
@@ -141,8 +149,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     ``base`` holds the spans found by form, ``spans`` these and those found by
     context, both as ``struct(start, end, kind, value)`` in order of start.  A
-    pattern counts from ``min_seeds`` different seeds of one kind and
-    ``min_confidence`` on.  Spans by context never overlap those by form.
+    pattern counts from ``min_seeds`` different seeds, or instances as good as
+    sure, of one kind and ``min_confidence`` on.  Spans by context never overlap those by form.
 
     Null and empty texts have no spans.  Repeated rows are each reported.
     Other columns are ignored; an empty table gives no rows.

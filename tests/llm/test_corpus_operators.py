@@ -101,6 +101,16 @@ def test_personal_data_in_several_groups_of_digits(spark):
     assert all(t[s.start:s.end] == s.value for i, t in texts for s in rows[i].spans)
 
 
+def test_found_identifiers_lead_to_further_ones(spark):
+    # Made-up numbers.  Only those of kind q stand where addresses do, r only with q, s only with r, u mostly alone.
+    places = {"my badge id": [*(f"a{i}@b.example" for i in range(60)), *(f"q{i}" for i in range(12))],
+              "holder of pass": [*(f"q{i}" for i in range(12)), *(f"r{i}" for i in range(4))],
+              "opened with key": [*(f"r{i}" for i in range(4)), "s0"], "in room number": ["r0", *(f"u{i}" for i in range(6))]}
+    texts = [f"{place} {x}" for place, values in places.items() for x in values]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(frame(spark, enumerate(texts))).collect()}
+    assert [t for i, t in enumerate(texts) if not rows[i].spans] == [f"in room number {x}" for x in places["in room number"]]
+
+
 def test_class_model_counts_exactly_and_beats_single_words(spark):
     pick = random.Random(3)
     sides = [[f"{p}{i}" for i in range(12)] for p in "ab"]
