@@ -127,6 +127,26 @@ def test_class_model_counts_exactly_and_beats_single_words(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) * 0.85
 
 
+def test_words_get_classes_however_few_are_frequent(monkeypatch, spark):
+    pick = random.Random(4)
+    texts = [(i, " ".join([*(pick.choice("ab"[i % 2:][:1]) + str(pick.randrange(12)) for _ in range(80)), f"rare{i % 50}", "a1"]))
+             for i in range(120)]
+
+    def scores(share):
+        monkeypatch.setattr(class_lm, "FREQUENT", share)
+        return {r.doc_id: r for r in class_lm.score_texts(frame(spark, texts), F.col("doc_id") % 4 > 1).collect()}
+
+    none = scores(1.0)
+    unseen = [r for i, r in none.items() if i % 4 < 2]
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) * 0.9
+    # With a single class the split into frequent and other words must not change any score.
+    monkeypatch.setattr(class_lm, "CLASSES", 1)
+    monkeypatch.setattr(class_lm, "ROUNDS", 1)
+    all_frequent, some = scores(0.0), scores(0.04)
+    for i, r in all_frequent.items():
+        assert math.isclose(r.score, some[i].score, rel_tol=1e-9) and math.isclose(r.base_score, none[i].base_score, rel_tol=1e-9)
+
+
 def test_packing_keeps_every_id_once(spark, texts):
     from tokenizers import Tokenizer
     import os
