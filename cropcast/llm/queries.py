@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcast.llm import (class_lm, decontaminate, html_text, line_dedup, packing, personal_data, quality, similar, toxicity,
-                          warc)
+from cropcast.llm import (class_lm, decontaminate, html_text, line_dedup, packing, personal_data, quality, ranked_search,
+                          similar, toxicity, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = class_lm.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark text."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
