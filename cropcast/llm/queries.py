@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.llm import (class_lm, decontaminate, html_text, line_dedup, packing, personal_data, quality, ranked_search,
-                          sharding, similar, toxicity, warc)
+                          sharding, similar, toxicity, warc, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, out of 40 with equal counts, and its place there."""
     return sharding.assign_shards(_table(spark, data_dir, "documents"), shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings along their four strongest directions; a deviation that a long can't hold is null."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
