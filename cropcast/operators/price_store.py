@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.operators.merge import MERGE_KEY, VALUE_FIELDS
+from cropcast.sources import loads
 
 #: Sources from weakest to strongest, with the columns that order their quotes.
 SOURCES = {
@@ -38,12 +39,14 @@ def summarize_source(source: str, quotes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_quotes")).withColumn("source", F.lit(source))
 
 
-def load_source(source: str, quotes: DataFrame, path: str, load: str) -> None:
-    """Keep a source's summary under ``path``; a load that is already there changes nothing.
+def load_source(source: str, quotes: DataFrame, path: str, load: str, rejects: DataFrame | None = None) -> bool:
+    """Keep a source's summary, and its dropped rows if given, as a named load under ``path``.
 
-    A load that failed while writing left no rows; repeat it under a new name.
+    A load that finished before changes nothing and returns False; one that stopped
+    midway left nothing behind and can be repeated.
     """
-    summarize_source(source, quotes).write.mode("ignore").parquet(f"{path}/load={load}")
+    tables = {"summaries": summarize_source(source, quotes)} | ({} if rejects is None else {"rejects": rejects})
+    return loads.save_load(quotes.sparkSession, path, load, tables)
 
 
 def current_prices(summaries: DataFrame) -> DataFrame:
@@ -56,4 +59,4 @@ def current_prices(summaries: DataFrame) -> DataFrame:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The current prices over all loads kept under ``path``."""
-    return current_prices(spark.read.parquet(path))
+    return current_prices(loads.read_loads(spark, path, "summaries"))

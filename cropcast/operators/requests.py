@@ -16,12 +16,13 @@ answered in one plan:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropcast.functions.text import strip_space
+from cropcast.functions.text import strip_space, title_case
 from cropcast.session import materialize
 from cropcast.operators.merge import tagged_history, tagged_live, winner_order
 
@@ -96,6 +97,21 @@ def resolve_crops(crop_keys: DataFrame, quotes: DataFrame) -> DataFrame:
     return exact.unionByName(contains)
 
 
+def requested_quotes(requests: DataFrame, raw: DataFrame) -> DataFrame:
+    """The raw quotes whose commodity contains the crop text of some valid request.
+
+    Only the distinct commodity texts are cleaned to find them, so the other quotes
+    are neither cleaned nor written.  No crop text selects anything else, because an
+    exact name contains itself.
+    """
+    crops = normalize_requests(requests).where("valid").select("_rc", F.left("_rc", F.lit(PIECE)).alias("_piece")).distinct()
+    texts = raw.where(F.col("commodity").isNotNull()).select(F.col("commodity").alias("_text")).distinct()
+    named = texts.withColumn("commodity", title_case(F.col("_text")))
+    wanted = (named.join(name_pieces(named.select("commodity").distinct()), "commodity").join(crops, "_piece")
+              .where(F.contains(F.lower("commodity"), F.col("_rc"))).select("_text").distinct())
+    return raw.join(wanted, raw["commodity"] == wanted["_text"], "left_semi")
+
+
 def _sum_counts(selected_counts: DataFrame, keys: list[str], name: str) -> DataFrame:
     return selected_counts.groupBy(*keys).agg(F.sum("_n").alias(name))
 
@@ -138,43 +154,43 @@ class RequestScoping:
 
 def _live_scope_targets(plan: DataFrame, live_sel: DataFrame) -> DataFrame:
     return plan.where(F.col("live_scope") != "none").select(
-        *REQUEST_KEY, "live_scope", "_live_limit").join(live_sel.select("_rc", "commodity"), "_rc")
+        *REQUEST_KEY, "live_scope").join(live_sel.select("_rc", "commodity"), "_rc")
+
+
+def _fetch_places(quotes: DataFrame, targets: DataFrame, scope_column: str, scopes: Sequence[str]) -> DataFrame:
+    """The quotes of every target, joined on exactly the places that its scope names."""
+    places = {"district": {"_s": "_rs", "_d": "_rd"}, "state": {"_s": "_rs"}, "national": {}}
+    found = None
+    for scope in scopes:
+        some = targets.where(F.col(scope_column) == scope)
+        same = quotes["commodity"] == some["commodity"]
+        for place, wanted in places[scope].items():
+            same = same & (quotes[place] == some[wanted])
+        part = quotes.join(some, same).select(*REQUEST_KEY, *[quotes[c] for c in QUOTE_OUT])
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
 def _fetch_live(live_q: DataFrame, targets: DataFrame) -> DataFrame:
-    by_district = targets.where(F.col("live_scope") == "district")
-    by_state = targets.where(F.col("live_scope") == "state")
-    national = targets.where(F.col("live_scope") == "national")
-    picked = (
-        live_q.join(by_district, (live_q["_s"] == by_district["_rs"])
-                    & (live_q["_d"] == by_district["_rd"])
-                    & (live_q["commodity"] == by_district["commodity"]))
-        .select(*REQUEST_KEY, "_live_limit", *[live_q[c] for c in QUOTE_OUT])
-        .unionByName(
-            live_q.join(by_state, (live_q["_s"] == by_state["_rs"])
-                        & (live_q["commodity"] == by_state["commodity"]))
-            .select(*REQUEST_KEY, "_live_limit", *[live_q[c] for c in QUOTE_OUT]))
-        .unionByName(
-            live_q.join(national, live_q["commodity"] == national["commodity"])
-            .select(*REQUEST_KEY, "_live_limit", *[live_q[c] for c in QUOTE_OUT])))
+    """The live rows of every key's scope, as many as the feed returns for it, in feed order.
+
+    The limit is a constant in each branch, so Spark applies it in every task before the rows move
+    (see ``spark.sql.optimizer.windowGroupLimitThreshold`` in :mod:`cropcast.session`).
+    """
     feed_order = Window.partitionBy(*REQUEST_KEY).orderBy("fetched_at", "page_id", "pos")
-    return (picked.withColumn("_feed_rank", F.row_number().over(feed_order))
-            .where(F.col("_feed_rank") <= F.col("_live_limit"))
-            .drop("_feed_rank", "_live_limit"))
+    found = None
+    for scope, limit in LIVE_LIMITS.items():
+        part = _fetch_places(live_q, targets, "live_scope", [scope]).withColumn(
+            "_feed_rank", F.row_number().over(feed_order)).where(F.col("_feed_rank") <= limit).drop("_feed_rank")
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
 def _fetch_history(hist_q: DataFrame, plan: DataFrame, hist_sel: DataFrame) -> DataFrame:
-    """History rows of each key's chosen district or state scope.
-
-    One equi-join on (state, commodity) serves both scopes; district-scoped
-    keys then keep their district's rows only.
-    """
+    """History rows of each key's chosen scope: its district's rows, or those of its whole state."""
     targets = (plan.select(*REQUEST_KEY, "history_scope")
                .join(hist_sel.select("_rc", "commodity"), "_rc"))
-    cond = (hist_q["_s"] == targets["_rs"]) & (hist_q["commodity"] == targets["commodity"])
-    in_scope = (targets["history_scope"] == "state") | (hist_q["_d"] == targets["_rd"])
-    return (hist_q.join(targets, cond).where(in_scope)
-            .select(*REQUEST_KEY, *[hist_q[c] for c in QUOTE_OUT]))
+    return _fetch_places(hist_q, targets, "history_scope", ["district", "state"])
 
 
 def _fetch_national(hist_q: DataFrame, keys: DataFrame, hist_sel: DataFrame) -> DataFrame:
@@ -231,8 +247,7 @@ def scope_requests(requests: DataFrame, history: DataFrame, live: DataFrame,
     n_hist_scope = F.when(~F.col("valid"), F.lit(0)).when(
         F.col("history_scope") == "district", F.col("n_hist_district")).otherwise(
         F.col("n_hist_state"))
-    plan = materialize(plan.withColumns({"_live_limit": limit,
-                                         "n_live": F.least(live_avail, limit).cast("bigint"),
+    plan = materialize(plan.withColumns({"n_live": F.least(live_avail, limit).cast("bigint"),
                                          "_n_hist_scope": n_hist_scope.cast("bigint")}),
                        "scope-counts")
 

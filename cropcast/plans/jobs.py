@@ -3,8 +3,8 @@
 These compose the operators into the analyses a user runs: cleaning and
 ingest, merged quotes and daily series, request scoping and per-request
 reports, catalogues, features, validation, forecasting, geocoding and the
-model registry.  Nothing here collects fact rows; every job is one lazy plan
-that the caller writes or collects.
+model registry.  Nothing here collects fact rows.  Most jobs are one lazy plan that the
+caller writes or collects; ingest, request and model jobs write tables when called.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropcast.operators import (catalog, features, forecast, geo, merge, price_store, registry, reports,
+from cropcast.operators import (catalog, features, file_profiles, forecast, geo, merge, price_store, registry, reports,
                                 requests as rq, saved_models, training)
 from cropcast.plans.tables import LandedTables
 from cropcast.session import materialize, scratch_path
-from cropcast.sources import headers, landed_files, quotes, sinks
+from cropcast.sources import headers, ingest, landed_files, loads, quotes, sinks
 
 SERIES = merge.SERIES_KEY
 REQUEST_GROUP = "_k"
@@ -39,6 +39,14 @@ def daily_series(t: LandedTables) -> DataFrame:
     return merge.daily_mean_prices(merged(t))
 
 
+def _stored_by(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write rows in a folder per value of ``column`` and read them back."""
+    # Folder names can't tell an empty value from a missing one, so the folder is named by a copy.
+    folder = F.coalesce(F.nullif(column, F.lit("")), F.lit("none"))
+    loads.save_load(rows.sparkSession, path, "whole", {"rows": rows.withColumn("folder", folder)}, ["folder"])
+    return loads.read_loads(rows.sparkSession, path, "rows").drop("folder")
+
+
 def _daily_features(t: LandedTables, columns: list[str], build) -> DataFrame:
     daily = daily_series(t).select(*SERIES, "arrival_date", "modal_price")
     return build(daily, SERIES).select(*SERIES, "arrival_date", *columns)
@@ -47,17 +55,20 @@ def _daily_features(t: LandedTables, columns: list[str], build) -> DataFrame:
 class RequestBatch:
     """All forecast requests of a folder, scoped once and shared by the reports.
 
-    The cleaned history and live quotes are written once to the checkpoint
-    folder (as the ingest jobs would) because request scoping reads them in
-    several branches.  Per-key results are computed once for each distinct
+    The history quotes of the requested crops are cleaned and written once to
+    the checkpoint folder, as are the live quotes, because request scoping reads
+    them in several branches.  Per-key results are computed once for each distinct
     (state, district, crop) and fanned out to the request ids at the end.
     """
 
     def __init__(self, t: LandedTables, with_rows: bool = True, requests: DataFrame | None = None):
         self.t = t
-        history = materialize(t.history, "clean-history")
+        requests = t.requests if requests is None else requests
+        # Counts for blank crop texts, which plans alone report, cover every crop.
+        lines = rq.requested_quotes(requests, t.raw_history) if with_rows else t.raw_history
+        history = materialize(quotes.clean_history(lines), "clean-history")
         live = materialize(t.live, "clean-live")
-        self.scoping = rq.scope_requests(t.requests if requests is None else requests, history, live, write_merged=with_rows)
+        self.scoping = rq.scope_requests(requests, history, live, write_merged=with_rows)
         self._matrix: DataFrame | None = None
 
     @property
@@ -95,31 +106,45 @@ class RequestBatch:
                                        "request-feature-matrix")
         return self._matrix
 
+    def forecast_states(self) -> DataFrame:
+        """What the forecast of each request key starts from, and the longest horizon asked of it."""
+        days = self.scoping.requests.where("valid").groupBy(F.struct(*rq.REQUEST_KEY).alias(REQUEST_GROUP)).agg(
+            F.max("n_days").alias("n_days"))
+        return forecast.forecast_state(self.feature_matrix(), [REQUEST_GROUP]).where(
+            F.col("n_survivors") >= features.MIN_TRAIN_ROWS).join(days, REQUEST_GROUP)
+
+    def fan_out_forecast(self, per_key: DataFrame) -> DataFrame:
+        """Give every request its own number of days of its key's forecast."""
+        days = self.scoping.requests.select("request_id", "n_days")
+        return self.fan_out(per_key).join(days, "request_id").where("step <= n_days").drop("n_days")
+
     def baseline_forecast(self) -> DataFrame:
-        """Recursive forecast with the last-seven-mean scorer, per request horizon."""
-        matrix = self.feature_matrix()
-        state = forecast.forecast_state(matrix, [REQUEST_GROUP]).where(
-            F.col("n_survivors") >= features.MIN_TRAIN_ROWS)
-        per_request = self.fan_out(state).join(
-            self.scoping.requests.select("request_id", "n_days"), "request_id")
-        return forecast.recursive_forecast(per_request, ["request_id"], F.col("n_days"))
+        """Recursive forecast with the last-seven-mean scorer, once per key, for each request's horizon."""
+        return self.fan_out_forecast(forecast.recursive_forecast(self.forecast_states(), [REQUEST_GROUP], F.col("n_days")))
 
 
 # ---- ingest -------------------------------------------------------------------
 
 def ingest_history_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean history quotes (names, dates and prices), usable lines only."""
-    return _tables(spark, data_dir).history
+    """Clean the history lines into storage by state, dropped lines beside them, and return the stored quotes."""
+    path = scratch_path(spark, "history")
+    ingest.store_quotes(quotes.parse_quotes(_tables(spark, data_dir).raw_history, ["line_id"]), path, "history")
+    return ingest.stored_quotes(spark, path).select(
+        F.col("line_id").alias("seq"), F.lit(0).alias("source_rank"), *quotes.CLEAN_QUOTE_COLUMNS)
 
 
 def ingest_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean live quotes flattened from the landed feed pages, in feed order."""
-    return _tables(spark, data_dir).live
+    """Clean the records of the landed feed pages into storage, dropped ones beside them, and return the stored quotes."""
+    path = scratch_path(spark, "live")
+    ingest.store_quotes(quotes.parse_live(_tables(spark, data_dir).live_pages), path, "live")
+    return ingest.stored_quotes(spark, path).select(
+        "page_id", "pos", "fetched_at", F.lit(1).alias("source_rank"), *quotes.CLEAN_QUOTE_COLUMNS)
 
 
 def ingest_paged_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes of every backfill run, pages up to the run's first empty page."""
-    return quotes.assemble_backfill(_tables(spark, data_dir).backfill_pages)
+    """Append every backfill run, pages up to its first empty one, as date-sorted files with headers."""
+    rows = materialize(quotes.assemble_backfill(_tables(spark, data_dir).backfill_pages), "backfill-rows")
+    return sinks.append_backfill(rows, scratch_path(spark, "backfill"))
 
 
 def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,32 +154,36 @@ def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed CSV file under its own header into history storage.
+    """Load every landed CSV file under its own header into storage by state.
 
-    Writes the quotes by state and the rejected lines by reason, and returns the
-    stored quotes.
+    Dropped lines lie beside the quotes with their reason, and files that can give no
+    quotes are reported.  Returns the stored quotes.
     """
     t = _tables(spark, data_dir)
     path = scratch_path(spark, "landed-files")
-    sinks.append_landed(landed_files.clean_landed_lines(t.landed_lines, t.landed_headers), f"{path}/quotes")
-    sinks.write_rejects(landed_files.landed_rejects(t.landed_lines, t.landed_headers), f"{path}/rejects")
-    return sinks.read_by_state(spark, f"{path}/quotes")
+    ingest.store_landed_files(t.landed_lines, t.landed_headers, path)
+    return ingest.stored_quotes(spark, f"{path}/lines").select("line_id", "file_id", *quotes.CLEAN_QUOTE_COLUMNS)
+
+
+def landed_file_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every landed CSV file, kept from when it landed, and one of all files together."""
+    t = _tables(spark, data_dir)
+    path = scratch_path(spark, "file-profiles")
+    file_profiles.add_profiles(t.landed_lines, t.landed_headers, path)
+    return file_profiles.read_profiles(spark, path)
 
 
 def price_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current quote per market and day from history, landed files, backfill runs and live pages."""
     t = _tables(spark, data_dir)
     path = scratch_path(spark, "price-store")
-    for source, rows in {
-        "history": t.history, "live": t.live, "backfill": quotes.assemble_backfill(t.backfill_pages, as_history=True),
-        "file": landed_files.clean_landed_lines(t.landed_lines, t.landed_headers),
-    }.items():
-        price_store.load_source(source, rows, f"{path}/loads", source)
-    sinks.write_rejects(
-        quotes.quote_rejects(t.raw_history, t.live_pages).unionByName(quotes.backfill_rejects(t.backfill_pages))
-        .unionByName(landed_files.landed_rejects(t.landed_lines, t.landed_headers)), f"{path}/rejects")
-    sinks.write_by_state(price_store.read_store(spark, f"{path}/loads"), f"{path}/current")
-    return sinks.read_by_state(spark, f"{path}/current")
+    files, pages = (t.landed_lines, t.landed_headers), t.backfill_pages
+    for source, rows, rejects in (
+            ("history", t.history, quotes.history_rejects(t.raw_history)), ("live", t.live, quotes.live_rejects(t.live_pages)),
+            ("backfill", quotes.assemble_backfill(pages, as_history=True), quotes.backfill_rejects(pages)),
+            ("file", landed_files.clean_landed_lines(*files), landed_files.landed_rejects(*files))):
+        price_store.load_source(source, rows, f"{path}/loads", source, rejects)
+    return _stored_by(price_store.read_store(spark, f"{path}/loads"), f"{path}/current", "state")
 
 
 def resolve_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +197,8 @@ def resolve_header_names_first_wins(spark: SparkSession, data_dir: str) -> DataF
 # ---- merged quotes and catalogues --------------------------------------------
 
 def merged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged(_tables(spark, data_dir))
+    """One quote per market, commodity and day, live winning, stored by state for later upserts."""
+    return _stored_by(merged(_tables(spark, data_dir)), scratch_path(spark, "merged-quotes"), "state")
 
 
 def live_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +244,7 @@ def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropdown catalogues of every state in one table.
 
     One row per state seen in history or live quotes: its sorted districts,
-    its 50 most frequent crops in rank order, and the dataset health figures
+    all its crops from most to least frequent, and the dataset health figures
     of the clean history alongside.
     """
     t = _tables(spark, data_dir)
@@ -301,8 +331,9 @@ def multi_year_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training features of every daily series, stored by commodity."""
     daily = daily_series(_tables(spark, data_dir)).select(*SERIES, "arrival_date", "modal_price")
-    return features.feature_matrix(daily, SERIES)
+    return _stored_by(features.feature_matrix(daily, SERIES), scratch_path(spark, "feature-table"), "commodity")
 
 
 def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,8 +491,11 @@ def format_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's quotes as JSON lines, in a folder for each request."""
     batch = RequestBatch(_tables(spark, data_dir))
-    return batch.fan_out(reports.export_records(batch.key_rows, key=REQUEST_GROUP))
+    path = scratch_path(spark, "request-records")
+    sinks.write_json_records(batch.fan_out(reports.export_records(batch.key_rows, key=REQUEST_GROUP)), path)
+    return sinks.read_json_records(spark, path)
 
 
 # ---- forecasting ----------------------------------------------------------------
@@ -516,8 +550,11 @@ def market_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinate cache with fresh answers added, written to a new place and read from there."""
     t = _tables(spark, data_dir)
-    return geo.upsert_geocache(t.geocache, t.geocoder_results)
+    path = scratch_path(spark, "geocache")
+    sinks.write_geocache(geo.upsert_geocache(t.geocache, t.geocoder_results), path)
+    return sinks.read_geocache(spark, path)
 
 
 # ---- model registry ---------------------------------------------------------------
@@ -531,9 +568,9 @@ def model_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.model_slug_collisions(_tables(spark, data_dir).saved_models)
 
 
-def _saved_model_batch(t: LandedTables) -> RequestBatch:
-    """The saved models as requests for their own state, district and crop."""
-    return RequestBatch(t, requests=t.saved_models.select(
+def _saved_model_batch(t: LandedTables, models: DataFrame | None = None) -> RequestBatch:
+    """Saved models as requests for their own state, district and crop."""
+    return RequestBatch(t, requests=(t.saved_models if models is None else models).select(
         F.col("model_id").alias("request_id"), "state", "district", "crop", F.lit(SAVED_MODEL_HORIZON).alias("n_days"),
         F.lit(None).cast("double").alias("production_cost")))
 

@@ -1,8 +1,9 @@
 """Model jobs: validation, training, forecasting and answering requests.
 
-Models are fitted per series (or per request key) in parallel and stored as
-rows of a model table under the shared checkpoint folder; forecasts score
-them as SQL expressions inside one recursive ``aggregate`` per series.
+Models are fitted per series (or per request key) in parallel.  Those of
+request keys are kept as versions in a model store, and only keys without a
+usable version are trained.  Forecasts score stored models as SQL expressions
+inside one recursive ``aggregate`` per series.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcast.operators import features, forecast, geo, modeling, registry, reports, training
+from cropcast.operators import features, forecast, geo, holdout, model_store, modeling, registry, reports, saved_models
 from cropcast.operators import requests as rq
-from cropcast.plans.jobs import REQUEST_GROUP, SERIES, RequestBatch, _matrix_and_plan, _tables
-from cropcast.session import materialize
+from cropcast.plans.jobs import REQUEST_GROUP, SERIES, RequestBatch, _matrix_and_plan, _saved_model_batch, _tables, daily_series
+from cropcast.plans.tables import LandedTables
+from cropcast.session import materialize, scratch_path
+from cropcast.sources import loads
 
 #: Days forecast for every series by the batch forecast job.
 SERIES_HORIZON = 30
@@ -42,54 +45,107 @@ def batch_forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*SERIES, "step", "arrival_date", "predicted_modal_price")
 
 
-def _request_models(batch: RequestBatch) -> DataFrame:
-    """Models of every request key with enough history, keyed by the request key columns."""
-    matrix = batch.key_columns(batch.feature_matrix()).drop(REQUEST_GROUP)
-    plan = training.training_plan(matrix, rq.REQUEST_KEY)
-    return materialize(modeling.train_series_models(matrix, plan, rq.REQUEST_KEY),
-                       "request-models")
+def forecast_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast errors of every series on its 30 latest prices, hidden before any feature is computed."""
+    return holdout.holdout_accuracy(daily_series(_tables(spark, data_dir)), SERIES)
+
+
+class ModelStore:
+    """Model versions and their trees under one folder, starting from the saved models of a data folder."""
+
+    def __init__(self, t: LandedTables, root: str):
+        self.spark, self.root = t.spark, root
+        versions = t.saved_models.select(*model_store.VERSION_COLUMNS).withColumns(
+            {c: F.lit(None).cast("double" if c in ("mae", "mape_pct") else "bigint") for c in model_store.METRICS})
+        loads.save_load(t.spark, root, "imported", {"versions": versions, "trees": t.saved_model_trees})
+
+    @property
+    def versions(self) -> DataFrame:
+        return loads.read_loads(self.spark, self.root, "versions")
+
+    @property
+    def trees(self) -> DataFrame:
+        return loads.read_loads(self.spark, self.root, "trees")
+
+    def usable(self) -> DataFrame:
+        """The current version of every key that still has its trees."""
+        return model_store.current_versions(self.versions).join(self.trees.select("model_id").distinct(), "model_id", "left_semi")
+
+    def train(self, wanted: DataFrame, matrix: DataFrame, trees: int | None = None) -> DataFrame:
+        """Train and keep a new version for each ``source_id``; returns them with their metrics."""
+        last = self.versions.agg(F.coalesce(F.max("model_id"), F.lit(0))).first()[0]
+        new = materialize(model_store.train_versions(wanted, matrix, last + 1, trees), "new-models")
+        loads.save_load(self.spark, self.root, f"trained-from-{last + 1}", {
+            "versions": new.select(*model_store.VERSION_COLUMNS, *model_store.METRICS), "trees": model_store.as_trees(new)})
+        return new
+
+
+def models_for_requests(batch: RequestBatch, store: ModelStore, trees: int | None = None) -> DataFrame:
+    """The current version for every request key that has one, after training the keys that lack it.
+
+    Keys with too little data stay without a model.  A second call on the same
+    store trains nothing.
+    """
+    asked = batch.forecast_states().select(REQUEST_GROUP, F.struct(*[F.col(f"{REQUEST_GROUP}.{c}").alias(k) for c, k in zip(
+        rq.REQUEST_KEY, registry.MODEL_KEY, strict=True)]).alias("_m")).select(REQUEST_GROUP, "_m.*")
+    missing = materialize(asked.join(store.usable(), registry.MODEL_KEY, "left_anti"), "keys-without-model")
+    if not missing.isEmpty():
+        wanted = missing.select(F.col(REQUEST_GROUP).alias("source_id"), *[
+            F.col(k).alias(c) for k, c in zip(registry.MODEL_KEY, ("state", "district", "crop"), strict=True)])
+        store.train(wanted, batch.feature_matrix().withColumnRenamed(REQUEST_GROUP, "source_id"), trees)
+    return asked.join(store.usable(), registry.MODEL_KEY)
 
 
 def train_request_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per distinct request key: reuse a saved model, train a new one, or report too little data.
+    """Per distinct request key: reuse its saved model, train a new one, or report too little data.
 
-    Keys are matched to the saved-model registry on their trimmed, lower-cased
-    texts.  New models carry their validation metrics and last training date.
+    Keys are matched to the saved models on their trimmed, lower-cased texts.  A
+    saved model that has lost its trees is replaced.  New models carry their
+    validation metrics and last training date.
     """
     t = _tables(spark, data_dir)
-    batch = RequestBatch(t)
-    plan = registry.model_registry_plan(t.requests, t.saved_models)
-    models = _request_models(batch).select(
-        F.col("_rs").alias("state_key"), F.col("_rd").alias("district_key"),
-        F.col("_rc").alias("crop_key"), "trained_through", *METRIC_COLUMNS)
-    joined = plan.join(models.withColumnRenamed("trained_through", "_new_through"),
-                       registry.MODEL_KEY, "left")
-    action = (F.when(F.col("action") == "reuse", F.lit("reuse"))
-              .when(F.col("_new_through").isNotNull(), F.lit("train"))
-              .otherwise(F.lit("insufficient_data")))
-    trained = F.col("action") == "train"
-    return joined.select(
-        *registry.MODEL_KEY, "n_requests", action.alias("action"), "model_id", "slug",
-        F.coalesce("trained_through", "_new_through").alias("trained_through"),
-        *[F.when(trained, F.col(c)).alias(c) for c in METRIC_COLUMNS])
+    store = ModelStore(t, scratch_path(spark, "model-store"))
+    before = materialize(store.usable().select("model_id"), "models-before").withColumn("_old", F.lit(True))
+    models = models_for_requests(RequestBatch(t), store).join(before, "model_id", "left")
+    plan = registry.model_registry_plan(t.requests, t.saved_models).select(*registry.MODEL_KEY, "n_requests", "slug")
+    action = (F.when(F.col("model_id").isNull(), F.lit("insufficient_data"))
+              .when(F.col("_old"), F.lit("reuse")).otherwise(F.lit("train")))
+    return plan.join(models, registry.MODEL_KEY, "left").select(
+        *registry.MODEL_KEY, "n_requests", action.alias("action"), "model_id", "slug", "trained_through", *METRIC_COLUMNS)
+
+
+def retrain_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the saved models that newer prices have proved poor or whose trees are lost."""
+    t = _tables(spark, data_dir)
+    return refresh_models(t, ModelStore(t, scratch_path(spark, "model-store")))
+
+
+def refresh_models(t: LandedTables, store: ModelStore, trees: int | None = None) -> DataFrame:
+    """Judge the current version of every key in the store and add new versions where needed.
+
+    New versions have seen every price, so nothing is retrained by a second call
+    until newer prices arrive.
+    """
+    current = materialize(model_store.current_versions(store.versions), "current-models")
+    batch = _saved_model_batch(t, current)
+    matrix = batch.fan_out(batch.feature_matrix()).withColumnRenamed("request_id", "model_id")
+    plan = materialize(model_store.retraining_plan(current, store.trees, matrix), "retraining-plan")
+    wanted = plan.where("action = 'retrain'").select(F.col("model_id").alias("source_id"), "state", "district", "crop")
+    new = store.train(wanted, matrix.withColumnRenamed("model_id", "source_id"), trees)
+    return model_store.retraining_report(plan, new)
 
 
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request: coverage, status, model, day-by-day forecast and profit.
 
     One row per request.  Requests with too little data keep their status and
-    get no forecast.  The forecast uses the request key's own boosted model
-    over the request's horizon.
+    get no forecast.  Each request key is forecast once, by its saved model or, if
+    it has none, by one trained now.
     """
     t = _tables(spark, data_dir)
     batch = RequestBatch(t)
-    models = _request_models(batch)
-    state = forecast.forecast_state(batch.feature_matrix(), [REQUEST_GROUP]).where(
-        F.col("n_survivors") >= features.MIN_TRAIN_ROWS)
-    per_request = batch.fan_out(batch.key_columns(state)).join(
-        batch.scoping.requests.select("request_id", "n_days"), "request_id")
-    preds = modeling.forecast_with_models(models, per_request, rq.REQUEST_KEY, F.col("n_days"),
-                                          out_keys=["request_id"])
+    store = ModelStore(t, scratch_path(spark, "model-store"))
+    preds = materialize(request_forecasts(batch, store), "request-forecasts")
     curve = preds.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct("step", "arrival_date", "predicted_modal_price")))
         .alias("forecast"))
@@ -119,6 +175,14 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_predicted_price", "production_cost", "profit_per_qtl", "is_profit")
 
 
+def request_forecasts(batch: RequestBatch, store: ModelStore, trees: int | None = None) -> DataFrame:
+    """The forecast of every request by the current model of its key."""
+    models = models_for_requests(batch, store, trees).select(REQUEST_GROUP, "model_id")
+    states = batch.forecast_states().join(models, REQUEST_GROUP).join(saved_models.model_trees(store.trees), "model_id")
+    return batch.fan_out_forecast(forecast.recursive_forecast(
+        states, [REQUEST_GROUP], F.col("n_days"), saved_models.stored_scorer))
+
+
 def request_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report row per request that has quotes.
 

@@ -48,26 +48,31 @@ def incomplete_files(headers: DataFrame) -> DataFrame:
     return column_places(headers).select("file_id", absent.alias("missing")).filter(F.size("missing") > 0)
 
 
-def _parsed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def split_landed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The quote fields of every line as written, and in ``fault`` why a line can't be read."""
     placed = lines.select("line_id", "file_id", "line", split_line(F.col("line")).alias("fields")).join(
         column_places(headers), "file_id", "left")
     fault = (F.when(F.col("n_columns").isNull(), F.lit("no_header"))
              .when(F.size("fields") > F.col("n_columns"), F.lit("too_many_fields")))
-    raw = placed.select("line_id", "file_id", fault.alias("fault"),
-                        *[F.get("fields", F.col(f"at_{c}")).alias(c) for c in q.QUOTE_FIELDS])
-    parsed = q.parse_quotes(raw, ["line_id", "file_id", "fault"])
-    return parsed.withColumn("_reject", F.coalesce("fault", "_reject"))
+    return placed.select("line_id", "file_id", fault.alias("fault"),
+                         *[F.get("fields", F.col(f"at_{c}")).alias(c) for c in q.QUOTE_FIELDS])
+
+
+def parse_landed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line parsed like a history line, with the reason in ``_reject`` if it gives no quote."""
+    parsed = q.parse_quotes(split_landed_lines(lines, headers), ["line_id", "file_id", "fault"])
+    return parsed.withColumn("_reject", F.coalesce("fault", "_reject")).drop("fault")
 
 
 def clean_landed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Usable quotes of all landed files, cleaned like history lines; repeated lines all stay."""
-    return _parsed_lines(lines, headers).where(F.col("_reject").isNull()).select(
+    return parse_landed_lines(lines, headers).where(F.col("_reject").isNull()).select(
         "line_id", "file_id", *q.CLEAN_QUOTE_COLUMNS)
 
 
 def landed_rejects(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines that give no quote, with the reason, in the shape of the other sources' rejects."""
-    return _parsed_lines(lines, headers).where(F.col("_reject").isNotNull()).select(
+    return parse_landed_lines(lines, headers).where(F.col("_reject").isNotNull()).select(
         F.lit("file").alias("source"), "line_id", F.lit(None).cast("bigint").alias("page_id"),
         F.lit(None).cast("int").alias("pos"), F.col("_reject").alias("reason"),
         F.col("_raw_date").alias("raw_date"), F.col("_raw_price").alias("raw_price"))

@@ -130,12 +130,16 @@ def flatten_pages(pages: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, "pos", *[F.col(f"rec.{f}").alias(f) for f in QUOTE_FIELDS]))
 
 
+def parse_live(pages: DataFrame) -> DataFrame:
+    """Every live record parsed, identified by ``(page_id, pos)``."""
+    flat = flatten_pages(pages, "page_id", "fetched_at").withColumn("pos", F.col("pos").cast("int"))
+    return parse_quotes(flat, ["page_id", "pos", "fetched_at"])
+
+
 def clean_live(pages: DataFrame) -> DataFrame:
-    """Usable live quotes in feed order, identified by ``(page_id, pos)``."""
-    flat = flatten_pages(pages, "page_id", "fetched_at")
-    return (parse_quotes(flat, ["page_id", "pos", "fetched_at"])
-            .where(F.col("_reject").isNull())
-            .select("page_id", F.col("pos").cast("int").alias("pos"), "fetched_at",
+    """Usable live quotes in feed order."""
+    return (parse_live(pages).where(F.col("_reject").isNull())
+            .select("page_id", "pos", "fetched_at",
                     F.lit(1).alias("source_rank"), *CLEAN_QUOTE_COLUMNS))
 
 

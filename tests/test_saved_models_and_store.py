@@ -7,9 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cropcast.operators import price_store, saved_models
+from cropcast.operators import file_profiles, price_store, saved_models
 from cropcast.operators.features import FEATURE_COLUMNS
-from cropcast.sources import landed_files, sinks
+from cropcast.sources import ingest, landed_files, loads
 
 LEAF = (None, None, None, None)
 TREES = [
@@ -62,9 +62,43 @@ def test_landed_lines_follow_their_header(spark, scratch):
     assert reasons == {3: "too_many_fields", 4: "bad_date", 5: "no_header", 6: "bad_date", 7: "bad_date"}
     assert [tuple(r) for r in landed_files.incomplete_files(headers).collect()] == [(2, ["arrival_date", "modal_price"])]
     path = os.path.join(scratch, "landed")
-    for _ in range(2):
-        sinks.append_landed(kept, path)
-    assert sinks.read_by_state(spark, path).count() == 2
+    assert ingest.store_landed_files(lines.where("file_id = 1"), headers.where("file_id = 1"), path)
+    assert ingest.store_landed_files(lines, headers, path)
+    assert not ingest.store_landed_files(lines, headers, path)
+    assert sorted(r.line_id for r in ingest.stored_quotes(spark, f"{path}/lines").collect()) == [1, 2]
+    assert {r.line_id: r.reason for r in ingest.stored_rejects(spark, f"{path}/lines").collect()} == reasons
+    assert [r.file_id for r in loads.read_loads(spark, f"{path}/files", "incomplete").collect()] == [2]
+
+
+def test_a_new_file_updates_the_profile_of_all(spark, scratch):
+    headers = spark.createDataFrame([(1, "history", "date,Modal Price,crop,state"), (2, "history", "state,commodity")],
+                                    "file_id long, source string, header_line string")
+    lines = spark.createDataFrame([
+        (1, 1, "2024-01-02,5,Onion,N"), (2, 1, "x,-3,onion,N"), (3, 1, "2024-02-30,,Onion,S"), (4, 1, "1,2,3,4,5"), (5, 2, "N,Leek"),
+        (6, 7, "no header")], "line_id long, file_id long, line string")
+    first = lambda df: df.where("file_id = 1")
+    assert file_profiles.add_profiles(first(lines), first(headers), scratch)
+    # The lines of the first file are gone by now; its profile still counts.
+    assert file_profiles.add_profiles(lines.where("file_id > 1"), headers, scratch)
+    rows = {r.file_id: r for r in file_profiles.read_profiles(spark, scratch).collect()}
+    assert set(rows) == {None, 1, 2, 7}
+    assert (rows[1].n_lines, rows[1].n_rejected, rows[1].n_bad_dates, rows[1].n_null_prices) == (4, 1, 2, 1)
+    assert (str(rows[1].date_min), rows[1].price_min, rows[1].n_commodities, rows[1].n_states, rows[1].loadable) == ("2024-01-02", -3, 2, 2, True)
+    assert rows[1].missing_columns == ["district", "market", "max_price", "min_price"]
+    assert (rows[2].loadable, rows[2].n_bad_dates, rows[7].n_rejected, rows[7].date_min) == (False, 1, 1, None)
+    assert (rows[None].n_lines, rows[None].n_rejected, rows[None].n_commodities, rows[None].loadable) == (6, 2, 3, False)
+
+
+def test_a_load_that_stopped_midway_runs_again(spark, scratch):
+    rows = spark.range(10).withColumn("half", F.col("id") % 2)
+    broken = rows.withColumn("id", F.when(F.col("id") == 9, F.raise_error(F.lit("lost"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="lost"):
+        loads.save_load(spark, scratch, "monday", {"a": rows, "b": broken}, ["half"])
+    assert loads.finished_loads(spark, scratch) == []
+    assert loads.save_load(spark, scratch, "monday", {"a": rows, "b": rows}, ["half"])
+    assert not loads.save_load(spark, scratch, "monday", {"a": rows, "b": rows}, ["half"])
+    assert loads.save_load(spark, scratch, "tuesday", {"a": rows.where("id < 0"), "b": rows}, ["half"])
+    assert (loads.read_loads(spark, scratch, "a").count(), loads.read_loads(spark, scratch, "b").count()) == (10, 20)
 
 
 def test_store_takes_loads_in_any_order_and_once(spark, scratch):
