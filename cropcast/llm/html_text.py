@@ -3,9 +3,10 @@
 Pages of one host share their frame.  Pages are sorted by host and path, each is
 paired with its nearest neighbour there that is no copy of it, the two pages'
 text lines are aligned by their longest common subsequence, and lines that both
-have are deleted as frame.  Markup that names its purpose is believed first: menus, forms, adverts
-and the like never count as text.  Where a page marks its article, the lines
-outside it go as well, and an article is never deleted as a whole.
+have are deleted as frame.  Markup that names its purpose is believed first: menus, adverts
+and the like never count as text, unless the part so named holds the article.
+Where a page marks its article, the lines outside it go as well.  Its paragraphs,
+headings and lists stay, even if another page has the same ones.
 
 The pages are range-partitioned by host and path, so a host with any share of
 all pages spreads over as many tasks as it needs.
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-SKIPPED = set("head script style noscript template iframe object svg math canvas audio video nav menu aside footer form "
+SKIPPED = set("head script style noscript template iframe object svg math canvas audio video nav menu aside footer "
               "button select textarea dialog".split())
-BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
+BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 "
              "h5 h6 header hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Blocks that hold written text.
+PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 #: Words in a class, id or role that mark a part as not the text.
 FRAME = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
             "cookies consent disqus dialog footer form login menu modal nav navbar navigation newsletter notice notices "
@@ -40,19 +43,43 @@ ROWS = 1000
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, in_article)`` for every block of a page outside its named frame."""
+    """Collects ``(text, place, parts)`` for every block of a page.
+
+    ``place`` is 0 outside the marked article, 1 inside, and 2 for written text inside.
+    ``parts`` are the parts around the block whose names call them frame.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
         self.text: list[str] = []
+        #: Characters in links of each named part, and the parts that hold the article.
+        self.linked: list[int] = []
+        self.holding: tuple[int, ...] | None = None
 
     def end_line(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.open[-1][2]))
+            block = next((tag for tag, *_ in reversed(self.open) if tag in BLOCKS), "")
+            _, _, article, parts = self.open[-1]
+            self.lines.append((line, article + (article and block in PROSE), parts))
         self.text = []
 
+    def frame(self) -> set[int]:
+        """The named parts that are frame indeed.
+
+        A part that holds the article is not, nor, on pages without one, is a part with
+        most of the text and few links.
+        """
+        if self.holding is not None:
+            return set(range(len(self.linked))).difference(self.holding)
+        held = [0] * len(self.linked)
+        for line, _, parts in self.lines:
+            for part in parts:
+                held[part] += len(line)
+        total = sum(len(line) for line, *_ in self.lines)
+        return {i for i, n in enumerate(held) if 2 * n <= total or 2 * self.linked[i] >= n}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in SKIPPED:
             self.end_line()
@@ -62,14 +89,18 @@ class _Lines(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
-        _, skipped, article = self.open[-1]
+        _, skipped, article, parts = self.open[-1]
         named = {k: v or "" for k, v in attrs}
         words = set(re.split(r"[^a-z0-9]+", " ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
         if tag not in ("html", "body", "article", "main"):
-            skipped = (skipped or tag in SKIPPED or tag == "header" and not article or "hidden" in named
-                       or bool(words & FRAME))
+            skipped = skipped or tag in SKIPPED or tag == "header" and not article or "hidden" in named
+            if not skipped and (tag == "form" or tag in BLOCKS and words & FRAME):
+                parts = (*parts, len(self.linked))
+                self.linked.append(0)
         article = article or tag in ("article", "main") or "main" in named.get("role", "").split()
-        self.open.append((tag, skipped, article))
+        if article and not skipped and self.holding is None:
+            self.holding = parts
+        self.open.append((tag, skipped, article, parts))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in SKIPPED:
@@ -80,17 +111,23 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
-            self.text.append(data)
+        _, skipped, _, parts = self.open[-1]
+        if skipped:
+            return
+        self.text.append(data)
+        if parts and any(tag == "a" for tag, *_ in self.open):
+            for part in parts:
+                self.linked[part] += len(data)
 
 
-def text_lines(html: str | None) -> list[tuple[str, bool]]:
-    """The text blocks of a page in order, each with whether it stands in the marked article."""
+def text_lines(html: str | None) -> list[tuple[str, int]]:
+    """The text blocks of a page outside its named frame, in order, each with its ``place`` in the marked article."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines
+    frame = parser.frame()
+    return [(line, place) for line, place, parts in parser.lines if frame.isdisjoint(parts)]
 
 
 def shared_lines(mine: list[str], other: list[str]) -> set[int]:
@@ -131,21 +168,21 @@ def shared_lines(mine: list[str], other: list[str]) -> set[int]:
     return shared
 
 
-def body(lines: list[tuple[str, bool]]) -> list[int]:
+def body(lines: list[tuple[str, int]]) -> list[int]:
     """Positions of the lines in the marked article, or of all lines where none is marked."""
     return [i for i, (_, inside) in enumerate(lines) if inside] or list(range(len(lines)))
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """The lines that the neighbouring page does not share, of a marked article only those inside it."""
+def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | None) -> str:
+    """The lines that the neighbouring page does not share, of a marked article all its written text and no line outside."""
     shared = shared_lines([line for line, _ in lines], [line for line, _ in neighbour]) if neighbour else set()
-    own = [i for i in body(lines) if i not in shared]
+    own = [i for i in body(lines) if i not in shared or lines[i][1] == 2]
     if not own and any(inside for _, inside in lines):
         own = body(lines)
     return "\n".join(lines[i][0] for i in own)
 
 
-def copies(mine: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> bool:
+def copies(mine: list[tuple[str, int]], other: list[tuple[str, int]]) -> bool:
     """Whether two pages have the same text, or nearly."""
     if mine == other:
         return True

@@ -9,7 +9,8 @@ comparison.  Each document's length is chosen by that estimated cost.
 
 Documents with equal sets form one class and only its smallest key is compared.
 Classes that share a prefix shingle meet under the smallest key that has the
-shingle.  Such a meeting is split into blocks of a few hundred classes, and each
+shingle.  Similar documents have similar sizes, so only classes that find another
+one of about their size at a meeting stay there.  Such a meeting is split into blocks of a few hundred classes, and each
 pair of blocks is compared in a task of its own.  A task returns the links that
 connect its documents, never all pairs.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -34,6 +35,8 @@ COUNTERS = 1 << 19
 PARTS = 32
 LONGEST = 8
 BLOCK = 512
+#: Size bands for each step from a size to the largest similar one.
+BANDS = 8
 CACHED_WORDS = 1_000_000
 
 
@@ -95,26 +98,15 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], "int32"), "counts": pa.array([values.tolist()])})
 
 
-def to_bytes(tokens: np.ndarray) -> bytes:
-    """The low 40 bits of each hash, enough to tell the shingles of two documents apart."""
-    return tokens.astype("<u8").view("uint8").reshape(-1, 8)[:, :5].tobytes()
-
-
-def from_bytes(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 5, 8), "uint8")
-    wide[:, :5] = np.frombuffer(packed, "uint8").reshape(-1, 5)
-    return wide.view("<u8").ravel()
-
-
 def link_groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Links that connect the similar documents of one pair of blocks.
 
-    ``rows`` has ``rep, block, needed, prefix`` and ``tokens``, the shingles
-    from rare to common by :func:`to_bytes`.  Within one block all documents are compared,
+    ``rows`` has ``rep, block, needed, prefix`` and ``tokens``, the hashes
+    of the shingles from rare to common.  Within one block all documents are compared,
     of two blocks only those of different ones.
     """
     rows = rows.sort_values("rep", ignore_index=True)
-    sets = [from_bytes(x) for x in rows["tokens"]]
+    sets = [np.frombuffer(x, "<u8") for x in rows["tokens"]]
     n, needed, block = np.array([len(x) for x in sets]), rows["needed"].to_numpy(), rows["block"].to_numpy()
     two = len(set(block)) > 1
 
@@ -177,6 +169,19 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def of_similar_size(meetings: DataFrame) -> DataFrame:
+    """``host, rep`` of the classes that may have a similar one at their meeting, judged by ``n_shingles`` alone.
+
+    Bands count the classes of about one size, so a meeting of any number of
+    classes is a short list of bands.
+    """
+    banded = meetings.withColumn("band", F.floor(BANDS * F.log("n_shingles") / F.log(F.lit(100 / PERCENT))))
+    # One band more than the step has covers rounding.
+    around = Window.partitionBy("host").orderBy("band").rangeBetween(-BANDS - 1, BANDS + 1)
+    bands = banded.groupBy("host", "band").agg(F.count("*").alias("n")).withColumn("near", F.sum("n").over(around))
+    return banded.join(bands.filter("near > 1").select("host", "band"), ["host", "band"], "left_semi").select("host", "rep")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id`` per input row.
 
@@ -220,9 +225,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     described = materialize(source.mapInArrow(describe, "rep long, n_shingles long, print long, head array<long>"), "prefixes")
     classes = materialize(described.filter("n_shingles > 0 and rep is not null").groupBy("n_shingles", "print").agg(
         F.min("rep").alias("rep")), "classes")
-    posted = described.join(classes, ["n_shingles", "print", "rep"], "left_semi").select("rep", F.explode("head").alias("token"))
+    posted = described.join(classes, ["n_shingles", "print", "rep"], "left_semi").select(
+        "rep", "n_shingles", F.explode("head").alias("token"))
     hosts = posted.groupBy("token").agg(F.min("rep").alias("host"), F.max("rep").alias("last")).filter("host < last").drop("last")
-    meetings = materialize(posted.join(hosts, "token").select("host", "rep").distinct(), "meetings")
+    meetings = materialize(posted.join(hosts, "token").select("host", "rep", "n_shingles").distinct(), "all-meetings")
+    meetings = materialize(of_similar_size(meetings), "meetings")
     blocks = meetings.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     places = meetings.join(blocks, "host").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
     members = places.groupBy("rep").agg(F.collect_list(F.struct("host", "block", "blocks")).alias("places"))
@@ -235,7 +242,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 rows = [prefix(shingles(x.as_py(), hashes), *known.value) for x in batch["text"]]
                 yield pa.RecordBatch.from_arrays(
                     [batch["rep"], batch["places"], pa.array([x[2] for x in rows], "int32"), pa.array([x[1] for x in rows], "int32"),
-                     pa.array([to_bytes(x[0]) for x in rows], pa.binary())], names=["rep", "places", "needed", "prefix", "tokens"])
+                     pa.array([x[0].astype("<u8").tobytes() for x in rows], pa.binary())], names=["rep", "places", "needed", "prefix", "tokens"])
 
     kind = "places array<struct<host:long,block:int,blocks:int>>"
     sets = source.join(members, "rep").select("rep", "places", "text").mapInArrow(

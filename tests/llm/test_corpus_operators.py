@@ -233,6 +233,25 @@ def test_frame_inside_marked_articles_is_deleted(spark):
     assert found == {**{i: f"{prose(i, 20)}\n{prose(10 + i, 20)}" for i in range(3)}, 3: "Closed", 4: "Closed"}
 
 
+def test_article_text_stays_though_another_page_has_it(spark):
+    page = "<article><h1>Report</h1><p>Prices rose again.</p><div>Read 5 times</div><p>{}</p></article>"
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(prose(i, 30))) for i in range(3)],
+                                 "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(rows.coalesce(1)).collect()}
+    assert found == {i: f"Report\nPrices rose again.\n{prose(i, 30)}" for i in range(3)}
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<form><article><p>One</p></article></form>", "One"), ("<form><p>A long page inside a form.</p></form>", "A long page inside a form."),
+    ('<div class="content with-sidebar"><div class="sidebar">Links</div><main>Two</main></div>', "Two"),
+    ('<div class="layout-no-comments"><p>A text of some length</p><div class="comments">So?</div></div>', "A text of some length"),
+    ('<p>See <a class="related-link" href="x">the other</a> page.</p>', "See the other page."),
+    ('<article><p>Short</p><div class="comments"><article>A very long comment by a reader</article></div></article>', "Short"),
+    ('<div class="menu"><a>Home</a> <a>Everything there is</a></div><p>Few</p>', "Few"), ("", ""), (None, "")])
+def test_names_of_parts_are_believed_only_for_frame(html, text):
+    assert html_text.main_text(html_text.text_lines(html), None) == text
+
+
 def test_copies_of_a_page_lose_their_frame_and_keep_their_text(spark):
     page = "<div>Top of all pages</div><p>{}</p><p>{}</p><div>End of all pages</div>"
     long = prose(1, 80)
