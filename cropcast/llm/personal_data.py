@@ -35,6 +35,8 @@ TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@](?:\S*[\p{L}\p{N}])?"
 #: Such a token with the groups of digits that follow it, as in written phone and account numbers.
 CANDIDATE = TOKEN + r"(?:[()-]*+\x20[()-]*+[0-9]++(?:[()-]++[0-9]++)*+(?!\S*[\p{L}\p{N}]))*+"
 CONTEXT = 60
+#: Matches before a span that its context may reach over, and matches whose places are counted together.
+NEAR, GROUP = 8, 64
 #: From this score on an instance counts like a seed; three of them just carry a pattern over a confidence of 0.6.
 SURE = 0.8
 #: Rounds go on while confidences grow in sum by more than this share.
@@ -70,15 +72,24 @@ def _valid(kind: str, span: Column) -> Column:
 def find_spans(text: Column, pattern: str, kind: str | None) -> Column:
     """``struct(start, end, kind, value, before)`` of every match, in code points, end exclusive."""
     def located(values: Column, gaps: Column) -> Column:
-        def add(found: Column, i: Column) -> Column:
-            return let(F.element_at(found, -1), lambda last: let(last["end"] + F.length(F.get(gaps, i)), lambda start: F.array_append(
-                found, F.struct(start.alias("start"), (start + F.length(F.get(values, i))).alias("end"), F.lit(kind).cast("string").alias("kind"),
-                                F.get(values, i).alias("value"),
-                                F.right(F.concat(last["before"], last["value"], F.get(gaps, i)), F.lit(CONTEXT)).alias("before")))))
-
-        none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(None).cast("string").alias("kind"), F.lit("").alias("value"),
-                        F.lit("").alias("before"))
-        return F.slice(F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), F.array(none), add), F.lit(2), F.size(values))
+        size = lambda i: F.length(F.get(gaps, i)) + F.length(F.get(values, i))
+        some = lambda first, last: F.filter(F.sequence(first, last), lambda i: i < last)
+        added = lambda first, last: F.aggregate(some(first, last), F.lit(0), lambda n, i: n + size(i))
+        # Where every group of matches starts, so that no match adds up more than its own group.
+        starts = F.aggregate(F.sequence(F.lit(1), F.floor(F.size(values) / GROUP).cast("int") + 1), F.array(F.lit(0)), lambda found, g: F.array_append(
+            found, F.element_at(found, -1) + added((g - 1) * GROUP, F.least(g * GROUP, F.size(values)))))
+
+        def span(i: Column, starts: Column) -> Column:
+            group = F.floor(i / GROUP).cast("int")
+            start = F.get(starts, group) + added(group * GROUP, i) + F.length(F.get(gaps, i))
+            nearest = F.transform(some(F.greatest(i - NEAR, F.lit(0)), i), lambda j: F.concat(
+                F.right(F.get(gaps, j), F.lit(CONTEXT)), F.get(values, j)))
+            before = F.right(F.concat(F.array_join(nearest, ""), F.get(gaps, i)), F.lit(CONTEXT))
+            return let(start, lambda start: F.struct(
+                start.alias("start"), (start + F.length(F.get(values, i))).alias("end"), F.lit(kind).cast("string").alias("kind"),
+                F.get(values, i).alias("value"), before.alias("before")))
+
+        return let(starts, lambda starts: F.transform(F.sequence(F.lit(0), F.size(values) - 1), lambda i: span(i, starts)))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: F.when(
         F.size(values) > 0, let(F.split(text, pattern), lambda gaps: located(values, gaps))))
