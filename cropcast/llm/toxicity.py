@@ -34,7 +34,7 @@ def distinct_words(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Chain:
-    """A trained chain: one model per category, in order."""
+    """A trained chain: one model per category, in order; none at all if there was nothing to learn from."""
 
     categories: list[str]
     vocabulary: list[str]
@@ -43,8 +43,11 @@ class Chain:
     def score(self, docs: DataFrame, text: str = "text", column: str = "probabilities") -> DataFrame:
         """Add ``column``, a struct with each category's probability, to every row.
 
-        Null and empty texts are scored as texts without words.
+        Null and empty texts are scored as texts without words.  A chain without
+        models gives every category a probability of 0.
         """
+        if not self.models:
+            return docs.withColumn(column, F.struct(*[F.lit(0.0).alias(c) for c in self.categories]))
         whole = docs.select(F.struct("*").alias("row"), distinct_words(F.col(text)).alias("words"))
         for category, model in zip(self.categories, self.models, strict=True):
             whole = _predict(_features(whole, self.vocabulary, self.categories[: self.categories.index(category)]),
@@ -85,13 +88,13 @@ def fit_chain(labelled: DataFrame, categories: list[str], key: str = "doc_id", t
     Rows with a null label are left out; null texts count as empty.  About
     ``max_rows`` rows are used, chosen by a hash of the key, and at most
     ``max_words`` words per category.  A category that all rows share gets that
-    answer for every text.  Without any labelled row there is nothing to learn
-    from, and a ``ValueError`` says so.
+    answer for every text.  Without any labelled row the chain has no models.  Rows
+    so few that they all fall in one fold are predicted by a model of themselves.
     """
     known = labelled.dropna(subset=categories)
     n = known.count()
     if not n:
-        raise ValueError("no labelled rows to train on")
+        return Chain(categories, [], [])
     place = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000))
     rows = materialize(known.filter(place < 1_000_000 * max_rows / n).select(
         F.pmod(F.xxhash64(F.lit("fold"), F.col(key)), F.lit(FOLDS)).alias("fold"), distinct_words(F.col(text)).alias("words"),
@@ -103,8 +106,11 @@ def fit_chain(labelled: DataFrame, categories: list[str], key: str = "doc_id", t
         featured = _features(rows, vocabulary, categories[:i])
         models.append(learner.fit(featured))
         if i + 1 < len(categories):
-            unseen = [_predict(featured.filter(F.col("fold") == f), learner.fit(featured.filter(F.col("fold") != f)), category)
-                      for f in range(FOLDS) if featured.filter(F.col("fold") != f).take(1)]
+            folds = sorted(r["fold"] for r in featured.select("fold").distinct().collect())
+            unseen = []
+            for fold in folds:
+                others = featured.filter(F.col("fold") != fold) if len(folds) > 1 else featured
+                unseen.append(_predict(featured.filter(F.col("fold") == fold), learner.fit(others), category))
             rows = unseen[0]
             for part in unseen[1:]:
                 rows = rows.unionByName(part)

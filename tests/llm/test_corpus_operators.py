@@ -268,8 +268,9 @@ def test_toxicity_chain_learns_held_out_rows(spark):
     chain = toxicity.fit_chain(rows.filter("doc_id < 90"), ["rude", "toxic"])
     kept = {r.doc_id for r in toxicity.drop_toxic(frame(spark, docs), chain).collect()}
     assert kept == {i for i, _ in docs if i % 3 or i == 900}
-    with pytest.raises(ValueError):
-        toxicity.fit_chain(rows.limit(0), ["toxic"])
+    # Nothing labelled teaches nothing; one labelled row gives its answer to every text.
+    for few in (rows.limit(0), rows.filter("doc_id = 1")):
+        assert toxicity.drop_toxic(frame(spark, docs), toxicity.fit_chain(few, ["rude", "toxic"])).count() == len(docs)
 
 
 def test_empty_tables_give_no_rows(spark):
