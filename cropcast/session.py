@@ -43,11 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor (and a restarted driver) can reach them: the folder named by
     ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder, else
     a folder under the session's warehouse directory (shared storage on a
-    cluster).  No machine-local temporary folder is ever invented here.
+    cluster).  No machine-local temporary folder is ever invented here: on a
+    cluster with a local warehouse the folder must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cropcast_checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        root = warehouse.rstrip("/") + "/_cropcast_checkpoints"
     return root.rstrip("/")
 
 
