@@ -10,9 +10,11 @@ comparison.  Each document's length is chosen by that estimated cost.
 Documents with equal sets form one class and only its smallest key is compared.
 Classes that share a prefix shingle meet under the smallest key that has the
 shingle.  Similar documents have similar sizes, so only classes that find another
-one of about their size at a meeting stay there.  Such a meeting is split into blocks of a few hundred classes, and each
-pair of blocks is compared in a task of its own.  A task returns the links that
-connect its documents, never all pairs.
+one of about their size at a meeting stay there.  Each meeting is split into
+blocks of a few hundred classes, and each pair of blocks is compared in a task of
+its own, in two passes.  The first moves prefixes alone and finds the classes
+whose prefix still allows a similar one.  Only those send their whole sets to the
+second, which returns the links that connect its documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -98,6 +100,60 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], "int32"), "counts": pa.array([values.tolist()])})
 
 
+class Postings:
+    """The documents that hold each token of a block, and the token's place in them."""
+
+    def __init__(self, parts: list[np.ndarray]):
+        sizes = np.array([len(x) for x in parts])
+        self.ends = np.concatenate([[0], np.cumsum(sizes)])
+        _, self.number = np.unique(np.concatenate(parts), return_inverse=True)
+        order = np.argsort(self.number, kind="stable")
+        self.owner = np.repeat(np.arange(len(parts)), sizes)[order]
+        self.place = (np.arange(len(order)) - np.repeat(self.ends[:-1], sizes))[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(self.number))])
+
+    def meetings(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the tokens of document ``i`` stand in the postings, in its order, and each one's place in it."""
+        tokens = self.number[self.ends[i]: self.ends[i + 1]]
+        size = self.starts[tokens + 1] - self.starts[tokens]
+        skipped = np.repeat(self.starts[tokens] - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
+        return skipped + np.arange(size.sum()), np.repeat(np.arange(len(tokens)), size)
+
+    def shared(self, i: int) -> np.ndarray:
+        """How many tokens each document before ``i`` shares with it."""
+        return np.bincount(self.owner[self.meetings(i)[0]], minlength=len(self.ends) - 1)[:i]
+
+
+def similar_by(both: np.ndarray, n: np.ndarray, other: int) -> np.ndarray:
+    """Whether sets of ``n`` and ``other`` shingles that share ``both`` of them are similar."""
+    return 100 * both >= PERCENT * (n + other - both)
+
+
+def possible_partners(rows: pd.DataFrame) -> pd.DataFrame:
+    """``host, rep`` of the documents whose prefix allows a similar one in this pair of blocks.
+
+    ``rows`` has ``host, rep, block, n_shingles, needed`` and ``head``, the
+    prefix from rare to common.  Two sets share no more than what their prefixes
+    share up to the last match, and what is left of the smaller rest after it.
+    """
+    heads = Postings(rows["head"].tolist())
+    n, needed, block = (rows[name].to_numpy() for name in ("n_shingles", "needed", "block"))
+    two, stays = len(set(block)) > 1, np.zeros(len(rows), bool)
+    for i in range(1, len(rows)):
+        at, mine = heads.meetings(i)
+        owner = heads.owner[at]
+        met = np.bincount(owner, minlength=len(rows))[:i]
+        # Matches come in prefix order, so the last one of each document is what remains.
+        rest = np.zeros(len(rows), "int64")
+        rest[owner] = np.minimum(n[i] - mine, n[owner] - heads.place[at]) - 1
+        maybe = (met >= np.minimum(needed[:i], needed[i])) & similar_by(met + rest[:i], n[:i], n[i])
+        if two:
+            maybe &= block[:i] != block[i]
+        stays[:i] |= maybe
+        stays[i] |= maybe.any()
+    return rows.loc[stays, ["host", "rep"]]
+
+
 def link_groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Links that connect the similar documents of one pair of blocks.
 
@@ -109,35 +165,17 @@ def link_groups(rows: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(x, "<u8") for x in rows["tokens"]]
     n, needed, block = np.array([len(x) for x in sets]), rows["needed"].to_numpy(), rows["block"].to_numpy()
     two = len(set(block)) > 1
-
-    def index(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each document's shingles as numbers, and the documents of every number."""
-        _, number = np.unique(np.concatenate(parts), return_inverse=True)
-        owner = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-        order = np.argsort(number, kind="stable")
-        return number, owner[order], np.concatenate([[0], np.cumsum(np.bincount(number))])
-
-    def shared(of: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """How many of the given numbers each document has."""
-        size = starts[of + 1] - starts[of]
-        at = np.repeat(starts[of] - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-        return np.bincount(owners[at], minlength=len(sets))
-
-    heads = [x[:k] for x, k in zip(sets, rows["prefix"])]
-    head, whole = index(heads), None
-    head_at, set_at = (np.concatenate([[0], np.cumsum([len(x) for x in s])]) for s in (heads, sets))
+    heads, whole = Postings([x[:k] for x, k in zip(sets, rows["prefix"])]), None
     root = np.arange(len(sets))
     links = []
     for i in range(1, len(sets)):
-        met = shared(head[0][head_at[i]: head_at[i + 1]], *head[1:])[:i]
-        maybe = (met >= np.minimum(needed[:i], needed[i])) & (root[:i] != root[i])
+        maybe = (heads.shared(i) >= np.minimum(needed[:i], needed[i])) & (root[:i] != root[i])
         if two:
             maybe &= block[:i] != block[i]
         if not maybe.any():
             continue
-        whole = whole or index(sets)
-        both = shared(whole[0][set_at[i]: set_at[i + 1]], *whole[1:])[:i]
-        for j in np.flatnonzero(maybe & (100 * both >= PERCENT * (n[:i] + n[i] - both))):
+        whole = whole or Postings(sets)
+        for j in np.flatnonzero(maybe & similar_by(whole.shared(i), n[:i], n[i])):
             if root[i] != root[j]:
                 links.append((rows["rep"][i], rows["rep"][j]))
                 root[root == max(root[i], root[j])] = min(root[i], root[j])
@@ -182,6 +220,22 @@ def of_similar_size(meetings: DataFrame) -> DataFrame:
     return banded.join(bands.filter("near > 1").select("host", "band"), ["host", "band"], "left_semi").select("host", "rep")
 
 
+def seats(meetings: DataFrame) -> DataFrame:
+    """``rep, places``: the blocks in which each class is compared, from ``host, rep``."""
+    blocks = meetings.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = meetings.join(blocks, "host").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    return placed.groupBy("rep").agg(F.collect_list(F.struct("host", "block", "blocks")).alias("places"))
+
+
+def pairs_of_blocks(seated: DataFrame) -> GroupedData:
+    """The rows of each pair of blocks, from rows with ``places``."""
+    columns = [name for name in seated.columns if name != "places"]
+    placed = seated.select(*columns, F.explode("places").alias("p")).select(*columns, "p.*").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select(*columns, "host", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).groupBy(
+        "host", "low", "high")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id`` per input row.
 
@@ -215,14 +269,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 batch, rows = whole.slice(at, 256), []
                 for one in batch["text"]:
                     found = shingles(one.as_py(), hashes)
-                    tokens, length, _ = prefix(found, *known.value)
-                    rows.append((len(found), xxh3_64_intdigest(found.tobytes()) >> 1, tokens[:length].view("int64")))
-                size, print_, heads = zip(*rows)
+                    tokens, length, needed = prefix(found, *known.value)
+                    rows.append((len(found), xxh3_64_intdigest(found.tobytes()) >> 1, needed, tokens[:length].view("int64")))
+                size, print_, needed, heads = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["rep"], pa.array(size, "int64"), pa.array(print_, "int64"), pa.array(heads, pa.list_(pa.int64()))],
-                    names=["rep", "n_shingles", "print", "head"])
+                    [batch["rep"], pa.array(size, "int64"), pa.array(print_, "int64"), pa.array(needed, "int32"),
+                     pa.array(heads, pa.list_(pa.int64()))], names=["rep", "n_shingles", "print", "needed", "head"])
 
-    described = materialize(source.mapInArrow(describe, "rep long, n_shingles long, print long, head array<long>"), "prefixes")
+    described = materialize(source.mapInArrow(
+        describe, "rep long, n_shingles long, print long, needed int, head array<long>"), "prefixes")
     classes = materialize(described.filter("n_shingles > 0 and rep is not null").groupBy("n_shingles", "print").agg(
         F.min("rep").alias("rep")), "classes")
     posted = described.join(classes, ["n_shingles", "print", "rep"], "left_semi").select(
@@ -230,9 +285,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     hosts = posted.groupBy("token").agg(F.min("rep").alias("host"), F.max("rep").alias("last")).filter("host < last").drop("last")
     meetings = materialize(posted.join(hosts, "token").select("host", "rep", "n_shingles").distinct(), "all-meetings")
     meetings = materialize(of_similar_size(meetings), "meetings")
-    blocks = meetings.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    places = meetings.join(blocks, "host").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-    members = places.groupBy("rep").agg(F.collect_list(F.struct("host", "block", "blocks")).alias("places"))
+    heads = described.select("rep", "n_shingles", "needed", "head").join(seats(meetings), "rep")
+    meetings = materialize(pairs_of_blocks(heads).applyInPandas(possible_partners, "host long, rep long").distinct(), "partners")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -245,12 +299,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                      pa.array([x[0].astype("<u8").tobytes() for x in rows], pa.binary())], names=["rep", "places", "needed", "prefix", "tokens"])
 
     kind = "places array<struct<host:long,block:int,blocks:int>>"
-    sets = source.join(members, "rep").select("rep", "places", "text").mapInArrow(
+    sets = source.join(seats(meetings), "rep").select("rep", "places", "text").mapInArrow(
         tokens, f"rep long, {kind}, needed int, prefix int, tokens binary")
-    placed = sets.select("rep", "needed", "prefix", "tokens", F.explode("places").alias("p")).select(
-        "rep", "needed", "prefix", "tokens", "p.*").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = placed.groupBy("host", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
-        lambda rows: link_groups(rows[["rep", "block", "needed", "prefix", "tokens"]]), "a long, b long")
+    links = pairs_of_blocks(sets).applyInPandas(link_groups, "a long, b long")
     found = components(links)
     whole = classes.join(found, classes["rep"] == found["node"], "left").select(
         F.col("n_shingles").alias("n"), F.col("print").alias("class"), F.coalesce("component", "rep").alias("component"))

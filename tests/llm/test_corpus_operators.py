@@ -73,6 +73,28 @@ def test_links_across_blocks_and_longer_prefixes(monkeypatch, spark):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_links_near_the_limit_match_all_pairs(monkeypatch, spark):
+    monkeypatch.setattr(similar, "BLOCK", 16)
+    chance, texts = random.Random(5), []
+    for family in range(8):
+        base = prose(100 + family, 120).split() + prose(50, 25).split()
+        for _ in range(12):
+            words_ = list(base)
+            for at in chance.sample(range(len(words_)), chance.randint(0, 4)):
+                words_[at] = f"w{chance.random()}"
+            texts.append((len(texts), " ".join(words_)))
+    sets = [{tuple(w[k: k + 5]) for k in range(len(w) - 4)} for w in (lower(t).split() for _, t in texts)]
+    reached = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((reached[a], reached[b]))
+                reached = [low if x == high else x for x in reached]
+    assert len(set(reached)) > 8
+    rows = similar.near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(reached))
+
+
 def test_personal_data_by_form_and_by_context(spark):
     texts = [(0, None), (1, "mail a.b@c.example or x@y, ip 10.0.0.1 and 10.0.0.999"),
              (2, "é 4111 1111 1111 1111 and 4111 1111 1111 1112, call +1 (555) 010-9999."),
