@@ -111,6 +111,21 @@ def top_crops(requests: DataFrame, history: DataFrame, live: DataFrame, k: int =
     return found.unionByName(fallback)
 
 
+def district_crops(history: DataFrame, live: DataFrame, k: int = 50) -> DataFrame:
+    """Each district's ``k`` most quoted crops over history and live together, ties by name.
+
+    Quotes without a state, district or crop count for no district.  They are
+    counted before they are ranked, so only one row per district and crop is
+    sorted.
+    """
+    freq = (_places(history, live, "state", "district", "commodity")
+            .where(F.col("state").isNotNull() & F.col("commodity").isNotNull() & (F.col("district") != ""))
+            .groupBy("state", "district", "commodity").agg(F.count(F.lit(1)).alias("n_rows")))
+    rank = F.row_number().over(Window.partitionBy("state", "district").orderBy(F.desc("n_rows"), "commodity"))
+    return freq.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
+        "state", "district", "rank", "commodity", "n_rows")
+
+
 def list_districts(history: DataFrame, live: DataFrame) -> DataFrame:
     """Sorted distinct non-blank districts of every state, with the state's count."""
     pairs = (_places(history, live, "state", "district")

@@ -230,6 +230,11 @@ def top_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.top_crops(t.requests, t.history, t.live)
 
 
+def district_crops(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return catalog.district_crops(t.history, t.live)
+
+
 def list_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return catalog.list_districts(t.history, t.live)
