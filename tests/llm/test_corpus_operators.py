@@ -205,6 +205,41 @@ def test_benchmark_hits(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(frame(spark, docs), items).collect()} == {0, 2}
 
 
+def test_benchmark_hits_match_a_search_at_every_word(spark):
+    chance, word = random.Random(8), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    items = [(f"i{n}", prose(200 + n, chance.choice([3, 12, 13, 20, 40]))) for n in range(12)]
+    docs = []
+    for i in range(40):
+        parts = [prose(300 + i, chance.randint(5, 60))]
+        for _ in range(chance.randint(0, 3)):
+            passage = chance.choice(items)[1].split()
+            at = chance.randint(0, 6)
+            parts += [" - ".join(passage[at: at + chance.randint(10, 40)]).title(), prose(400 + i, chance.randint(0, 9))]
+        docs.append((i, ", ".join(parts)))
+    windows = {}
+    for name, text in items:
+        w = text.split()
+        for k in range(max(1, len(w) - 12)):
+            windows.setdefault(tuple(w[k: k + 13]), set()).add(name)
+    expected = {}
+    for i, text in docs:
+        w, hit, found = word.findall(lower(text)), set(), set()
+        for at in range(len(w)):
+            for size in {len(x) for x in windows}:
+                names = windows.get(tuple(w[at: at + size]), ()) if at + size <= len(w) else ()
+                found |= set(names)
+                hit |= set(range(at, at + size)) if names else set()
+        places = [m.span() for m in word.finditer(lower(text))]
+        ends = [start for start, _ in places[1:]] + [len(text)]
+        rest = text[:places[0][0]] + "".join(text[a: b] for k, ((a, _), b) in enumerate(zip(places, ends)) if k not in hit)
+        expected[i] = (len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w), rest)
+    assert len({x[3] for x in expected.values()}) == 2
+    table = frame(spark, docs).select("doc_id", "text")
+    found = decontaminate.find_hits(table, spark.createDataFrame(items, "item_id string, text string")).join(table, "doc_id").withColumn(
+        "rest", decontaminate.cut_hits(F.col("text"), F.col("hits")))
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated, r.rest) for r in found.collect()} == expected
+
+
 def test_boilerplate_lines(spark):
     notice, long = "All rights reserved by nobody", prose(30, 60)
     docs = [(i, f"{prose(40 + i, 8)}\n{notice}{' ' * i}") for i in range(4)] + [(4, long), (5, f"own\n{long}"), (6, None), (7, "")]
