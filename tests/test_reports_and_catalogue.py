@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from cropcast.operators import catalog, forecast, geo, reports
+from cropcast.plans import jobs
 
 DAY = dt.date(2024, 3, 9)
 
@@ -63,3 +65,29 @@ def test_crops_and_markets_of_places(spark):
     covered = {r.state: tuple(r)[1:] for r in catalog.approx_market_coverage(history, live).collect()}
     # The market M of a blank district is a place of its own.
     assert covered == {"S": (3, 3, 9), "T": (1, 1, 1), None: (1, 1, 1)}
+
+
+def test_estimated_profile_agrees_with_the_exact_one_on_few_names(spark):
+    raw = spark.createDataFrame(
+        [(1, "S", "D", "Rice", "2024-03-09", "100"), (2, "S", "E", "Wheat", "31/12/2023", "7.5"), (3, "T", "D", None, "soon", "-")],
+        "line_id long, state string, district string, commodity string, arrival_date string, modal_price string")
+    exact, estimated = (catalog.dataset_profile(raw, approximate=x).first().asDict() for x in (False, True))
+    assert exact == estimated
+    assert (exact["n_rows"], exact["n_columns"], exact["n_bad_dates"], exact["n_null_prices"]) == (3, 5, 1, 1)
+    assert (exact["n_commodities"], exact["n_states"], exact["n_districts"]) == (2, 2, 2)
+    assert (exact["date_min"], exact["price_max"]) == (dt.date(2023, 12, 31), 100.0)
+    assert exact["missing_columns"] == sorted(exact["missing_columns"]) and "market" in exact["missing_columns"]
+
+
+def test_catalogue_has_every_district_and_all_crops_in_order(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    districts, crops = {}, {}
+    for r in jobs.list_districts(spark, folder).orderBy("state", "ord").collect():
+        districts.setdefault(r.state, []).append(r.district)
+    for r in sorted(jobs.crop_frequency(spark, folder).collect(), key=lambda r: (-r.n_rows, r.commodity)):
+        crops.setdefault(r.state, []).append(r.commodity)
+    rows = [r for r in jobs.catalogue_refresh(spark, folder).collect() if r.state is not None]
+    assert {r.state for r in rows} >= set(districts)
+    for r in rows:
+        assert list(r.districts or []) == districts.get(r.state, [])
+        assert list(r.top_crops or []) == crops.get(r.state, [])
