@@ -59,6 +59,14 @@ def test_new_versions_score_as_they_were_fitted(spark, daily):
     assert scored["size"] == 21 and scored.error < scored.spread
 
 
+def test_keys_with_the_same_quotes_share_one_fit(spark, daily):
+    matrix = features.feature_matrix(daily.where("commodity = 'Onion'"), KEYS).withColumn("source_id", F.lit(5))
+    wanted = spark.createDataFrame([(5, "S", "", "Onion"), (5, "S", "D", "Onion")], "source_id int, state string, district string, crop string")
+    first, second = model_store.train_versions(wanted, matrix, 70, 5).orderBy("model_id").collect()
+    assert (first.model_id, first.district, second.model_id, second.district) == (70, "", 71, "D")
+    assert first.n_records == second.n_records == 85 and first.tree_value == second.tree_value
+
+
 @pytest.fixture()
 def folder(spark, scratch):
     """A folder of landed tables with one long series, two requests for it and three saved models."""

@@ -71,6 +71,22 @@ def test_national_fallback_keeps_duplicates(spark):
     assert {r["scope"] for r in rows} == {"national"}
 
 
+def test_requests_with_the_same_quotes_share_one_copy(spark):
+    # Ten sparse districts fall back to the state's 50 quotes, two sparse states to the nation's 55.
+    hist = [r for d in range(10) for r in hist_rows(10 * d, 5, "A", f"D{d}", "Onion")]
+    hist += hist_rows(200, 2, "B", "E", "Onion") + hist_rows(300, 3, "C", "F", "Onion")
+    live = live_rows(1, 1, "A", "D3", "Onion")
+    reqs = [(d, NOW, "A", f"D{d}", "onion", None, None) for d in range(10)]
+    reqs += [(10, NOW, "A", "", "Onion", None, None), (11, NOW, "B", "E", "onion", None, None), (12, NOW, "C", "", "onion", None, None)]
+    for found in ([], live):
+        s = rq.scope_requests(*[spark.createDataFrame(r, schema) for r, schema in ((reqs, REQ), (hist, HIST), (found, LIVE))])
+        n_live = len(found)
+        assert s.rows.count() == 50 + 55 + n_live
+        counts = s.request_rows().groupBy("request_id", "scope").count().collect()
+        assert {r["request_id"]: (r["scope"], r["count"]) for r in counts} == {
+            **{i: ("state", 50) for i in range(11)}, 11: ("national", 55 + n_live), 12: ("national", 55 + n_live)}
+
+
 def test_no_state_history_and_no_live_gives_nothing(spark):
     hist = hist_rows(0, 40, "C", "D9", "Onion")
     plan, rows = scoped(spark, hist, [], [(1, NOW, "A", "D1", "Onion", None, None)])
