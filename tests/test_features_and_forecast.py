@@ -163,3 +163,9 @@ def test_failed_prediction_repeats_the_last_price(ramp, failed):
     state = forecast.forecast_state(ramp, KEYS)
     steps = forecast.recursive_forecast(state, KEYS, F.lit(3), lambda prices, day: F.lit(failed).cast("double")).collect()
     assert [r.predicted_modal_price for r in steps] == [1798.0] * 3
+
+
+def test_unread_features_are_not_computed(ramp):
+    prices = features.feature_matrix(ramp, KEYS).select("arrival_date", "modal_price")
+    assert "regr_slope" not in prices._jdf.queryExecution().optimizedPlan().toString()
+    assert prices.count() == 35

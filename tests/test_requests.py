@@ -187,3 +187,22 @@ def test_export_records_are_stable_json(spark):
     assert rec == ('{"state":"Sa \\"x\\"","district":"","market":"M","commodity":"C",'
                    '"variety":"v","grade":"g","arrival_date":"2024-03-18","min_price":2.67,'
                    '"max_price":"","modal_price":1850.0}')
+
+
+def test_quotes_stay_in_place_while_requested_crops_are_picked(spark):
+    reqs = spark.createDataFrame([(1, NOW, "A", "D1", "onion", None, None)], REQ)
+    raw = spark.createDataFrame([("Onion",), (" small ONION",), ("Wheat",)], "commodity string")
+    found = rq.requested_quotes(reqs, raw)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["commodity"] for r in found.collect()} == {"Onion", " small ONION"}
+
+
+def test_only_asked_columns_of_the_kept_quotes_are_written(spark):
+    hist, live = hist_rows(0, 40, "A", "D1", "Onion"), live_rows(1, 5, "A", "D1", "Onion")
+    # The second request has too few quotes and gets national ones.
+    reqs = [(1, NOW, "A", "D1", "Onion", None, None), (2, NOW, "B", "D9", "Onion", None, None)]
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in ((reqs, REQ), (hist, HIST), (live, LIVE))]
+    whole, part = rq.scope_requests(*tables), rq.scope_requests(*tables, columns=rq.PRICE_COLUMNS)
+    assert set(part.rows.columns) == {rq.SHARED_KEY, "arrival_date", "source", "modal_price", "scope"}
+    wanted = ["request_id", "arrival_date", "source", "modal_price", "scope"]
+    assert sorted(part.request_rows().select(wanted).collect()) == sorted(whole.request_rows().select(wanted).collect())
