@@ -206,3 +206,13 @@ def test_only_asked_columns_of_the_kept_quotes_are_written(spark):
     assert set(part.rows.columns) == {rq.SHARED_KEY, "arrival_date", "source", "modal_price", "scope"}
     wanted = ["request_id", "arrival_date", "source", "modal_price", "scope"]
     assert sorted(part.request_rows().select(wanted).collect()) == sorted(whole.request_rows().select(wanted).collect())
+
+
+def test_quotes_are_not_moved_to_reach_their_requests(spark):
+    hist = spark.createDataFrame(hist_rows(0, 40, "A", "D1", "Onion"), HIST)
+    reqs = spark.createDataFrame([(i, NOW, "A", "D1", "Onion", None, None) for i in range(3)], REQ)
+    s = rq.scope_requests(reqs, hist, spark.createDataFrame([], LIVE))
+    s.rows = spark.createDataFrame(s.rows.collect(), s.rows.schema)
+    found = s.request_rows()
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 120
