@@ -216,3 +216,19 @@ def test_quotes_are_not_moved_to_reach_their_requests(spark):
     found = s.request_rows()
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 120
+
+
+def test_day_figures_give_the_reports_of_the_quotes_behind_them(spark):
+    hist = (hist_rows(0, 40, "A", "D1", "Onion") + hist_rows(100, 40, "A", "D1", "Onion", market="N", price=130.0)
+            + hist_rows(200, 400, "A", "D2", "Onion Red", price=90.0))
+    live = live_rows(1, 5, "A", "D1", "Onion")
+    # The last request has too few quotes near it and gets national ones.
+    reqs = [(1, NOW, "A", "D1", "Onion", None, None), (2, NOW, "A", "", "onio", None, None), (3, NOW, "B", "", "onion", None, None),
+            (4, NOW, "A", "D3", "red", None, None)]
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in ((reqs, REQ), (hist, HIST), (live, LIVE))]
+    quotes_of, days_of = rq.scope_requests(*tables), rq.scope_requests(*tables, by_day=True)
+    assert rq.request_scope_plan(days_of).collect() == rq.request_scope_plan(quotes_of).collect()
+    rows, days = quotes_of.request_rows(), days_of.request_rows()
+    assert days.count() == rows.select("request_id", "arrival_date").distinct().count() < rows.count()
+    for report in (reports.yearly_stats, reports.monthly_seasonality, reports.peak_month, reports.price_kpis, reports.calendar_trend):
+        assert sorted(report(days).collect(), key=str) == sorted(report(rows).collect(), key=str)
