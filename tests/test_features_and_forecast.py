@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropcast.operators import features, forecast, training
+from cropcast.plans import jobs
 
 KEYS = ["series"]
 
@@ -169,3 +170,9 @@ def test_unread_features_are_not_computed(ramp):
     prices = features.feature_matrix(ramp, KEYS).select("arrival_date", "modal_price")
     assert "regr_slope" not in prices._jdf.queryExecution().optimizedPlan().toString()
     assert prices.count() == 35
+
+
+def test_quotes_of_a_series_move_once(spark, data_root):
+    """The merge, the daily means and the windows of a series share one exchange."""
+    plan = jobs.lag_features(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
