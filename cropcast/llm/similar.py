@@ -207,6 +207,16 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def sharing_shingles(posted: DataFrame) -> DataFrame:
+    """``host, rep, n_shingles`` of the classes in ``posted`` for each ``token`` that another class has too.
+
+    The host is the smallest class that has the token.  Every row is moved once.
+    """
+    holders = Window.partitionBy("token")
+    met = posted.withColumns({"host": F.min("rep").over(holders), "last": F.max("rep").over(holders)})
+    return met.filter("host < last").select("host", "rep", "n_shingles")
+
+
 def of_similar_size(meetings: DataFrame) -> DataFrame:
     """``host, rep`` of the classes that may have a similar one at their meeting, judged by ``n_shingles`` alone.
 
@@ -282,8 +292,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min("rep").alias("rep")), "classes")
     posted = described.join(classes, ["n_shingles", "print", "rep"], "left_semi").select(
         "rep", "n_shingles", F.explode("head").alias("token"))
-    hosts = posted.groupBy("token").agg(F.min("rep").alias("host"), F.max("rep").alias("last")).filter("host < last").drop("last")
-    meetings = materialize(posted.join(hosts, "token").select("host", "rep", "n_shingles").distinct(), "all-meetings")
+    meetings = materialize(sharing_shingles(posted).distinct(), "all-meetings")
     meetings = materialize(of_similar_size(meetings), "meetings")
     heads = described.select("rep", "n_shingles", "needed", "head").join(seats(meetings), "rep")
     meetings = materialize(pairs_of_blocks(heads).applyInPandas(possible_partners, "host long, rep long").distinct(), "partners")

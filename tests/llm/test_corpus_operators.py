@@ -65,6 +65,15 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert similar.keep_one(frame(spark, texts)).filter("doc_id in (4, 6)").count() == 0
 
 
+def test_shared_shingles_are_found_in_one_move(spark, capsys):
+    posted = spark.createDataFrame([(1, 9, 70), (2, 8, 70), (3, 7, 70), (3, 7, 71), (4, 6, 72), (2, 8, 73), (4, 6, 73)],
+                                   "rep long, n_shingles long, token long")
+    found = similar.sharing_shingles(posted)
+    found.explain()
+    assert len(re.findall(r"Exchange\b", capsys.readouterr().out)) == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 9), (1, 2, 8), (1, 3, 7), (2, 2, 8), (2, 4, 6)]
+
+
 def test_links_across_blocks_and_longer_prefixes(monkeypatch, spark):
     monkeypatch.setattr(similar, "BLOCK", 3)
     base = prose(9, 60).split()
